@@ -137,35 +137,27 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
     prec1, rec1 = _ratio(tp, tp + fp), _ratio(tp, tp + fn)
     prec0, rec0 = _ratio(tn, tn + fn), _ratio(tn, tn + fp)
     sup0, sup1 = tn + fp, tp + fn
+    def row(name, precision, recall, f1, support):
+        return F.struct(
+            F.lit(name).alias("label"),
+            precision.cast("double").alias("precision"),
+            recall.cast("double").alias("recall"),
+            f1.cast("double").alias("f1"),
+            support.cast("long").alias("support"),
+        )
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(
-            F.lit("0").alias("label"),
-            prec0.alias("precision"),
-            rec0.alias("recall"),
-            _f1(prec0, rec0).alias("f1"),
-            sup0.cast("long").alias("support"),
-        ),
-        F.struct(F.lit("1"), prec1, rec1, _f1(prec1, rec1), sup1.cast("long")),
-        F.struct(
-            F.lit("accuracy"),
-            F.lit(None).cast("double"),
-            F.lit(None).cast("double"),
-            _ratio(tp + tn, n),
-            n.cast("long"),
-        ),
-        F.struct(
-            F.lit("macro avg"),
-            (prec0 + prec1) / 2,
-            (rec0 + rec1) / 2,
-            (_f1(prec0, rec0) + _f1(prec1, rec1)) / 2,
-            n.cast("long"),
-        ),
-        F.struct(
-            F.lit("weighted avg"),
+        row("0", prec0, rec0, _f1(prec0, rec0), sup0),
+        row("1", prec1, rec1, _f1(prec1, rec1), sup1),
+        row("accuracy", none, none, _ratio(tp + tn, n), n),
+        row("macro avg", (prec0 + prec1) / 2, (rec0 + rec1) / 2, (_f1(prec0, rec0) + _f1(prec1, rec1)) / 2, n),
+        row(
+            "weighted avg",
             _ratio(prec0 * sup0 + prec1 * sup1, n),
             _ratio(rec0 * sup0 + rec1 * sup1, n),
             _ratio(_f1(prec0, rec0) * sup0 + _f1(prec1, rec1) * sup1, n),
-            n.cast("long"),
+            n,
         ),
     )
     return c.select(F.inline(rows))

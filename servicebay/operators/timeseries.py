@@ -118,20 +118,28 @@ def type_vocabulary(series: DataFrame, key: str = TYPE, **kw) -> DataFrame:
     )
 
 
+def feature_names(vocabulary: list[str]) -> list[str]:
+    """Ordered names of the demand model's inputs."""
+    return ["day_of_week", "day_of_month", "month", "is_weekend", "lag_1", "rolling_7"] + [
+        f"svc_{t}" for t in vocabulary
+    ]
+
+
 def collect_vocabulary(vocab: DataFrame, key: str = TYPE) -> list[str]:
     """The ordered type list; its size is the type vocabulary, not the data."""
     return [r[key] for r in vocab.orderBy("position").select(key).collect()]
 
 
-def demand_features(series: DataFrame, vocabulary: list[str], key: str = TYPE) -> DataFrame:
+def demand_features(series: DataFrame, vocabulary: list[str], key: str = TYPE, extra=()) -> DataFrame:
     """``features`` (calendar, lag, rolling, then one indicator per vocabulary type)
     and ``label`` (count as double) per series row; an unknown type has all-zero
-    indicators."""
+    indicators.  ``extra`` columns are carried along."""
     base = [F.col(c).cast("double") for c in ("day_of_week", "day_of_month", "month", "is_weekend", "lag_1", "rolling_7")]
     indicators = [(F.col(key) == F.lit(t)).cast("double") for t in vocabulary]
     return series.select(
         "Date",
         key,
+        *extra,
         F.array(*base, *indicators).alias("features"),
         F.col("Service_Count").cast("double").alias("label"),
     )
