@@ -6,7 +6,7 @@ constant is what one job returns, written independently of the Spark code.
 
 from __future__ import annotations
 
-from .cleaning_sql import CLEANED_VISITS_SQL
+from .cleaning_sql import CLEANED_VISITS_SQL, KEPT_VISITS_SQL
 
 _DAYS = "CAST(floor((epoch_us({b}) - epoch_us({a})) / 86400000000.0) AS BIGINT)"
 
@@ -201,3 +201,20 @@ SELECT (SELECT count(*) FROM ({SEGMENTS_SQL}) WHERE ltv_tier = 'High value') AS
        (SELECT avg(total_spend) FROM ({CUSTOMER_FEATURES_SQL})) AS avg_spend_per_customer,
        (SELECT avg(Return_Visit) FROM ({CLEANED_VISITS_SQL})) AS return_visit_rate
 """
+
+DEMAND_FEATURE_MATRIX_SQL = f"""
+WITH s AS ({DEMAND_SERIES_SQL}), t AS (SELECT DISTINCT Service_Type AS t FROM s)
+SELECT Date, Service_Type,
+       [CAST(day_of_week AS DOUBLE), CAST(day_of_month AS DOUBLE), CAST(month AS DOUBLE), CAST(is_weekend AS DOUBLE),
+        lag_1, rolling_7]
+       || (SELECT list(CAST(t.t = s.Service_Type AS DOUBLE) ORDER BY t.t) FROM t) AS features,
+       CAST(Service_Count AS DOUBLE) AS label
+FROM s
+"""
+
+# Running activity per customer over cleaned but not imputed visits (the streaming result).
+STREAM_ACTIVITY_SQL = f"""
+SELECT Customer_ID, count(*) AS visits, coalesce(sum(Service_Cost), 0) AS spend,
+       min(Date) AS first_visit_date, max(Date) AS last_visit_date
+FROM ({KEPT_VISITS_SQL}) GROUP BY 1
+"""
