@@ -84,7 +84,7 @@ MONEY_PATTERN = rf"^([0-9]+\.?[0-9]*|\.[0-9]+)(?![0-9.]){WHITESPACE_CLASS}*([km]
 def money_text(c: Column | str) -> Column:
     """Trimmed, lower-cased money text without ``,`` ``₦`` ``$``; null for empty tokens."""
     text = F.lower(strip_whitespace(_col(c)))
-    return F.when(~text.isin(MONEY_NULL_TOKENS), F.regexp_replace(text, "[,₦$]", ""))
+    return F.when(~text.isin(MONEY_NULL_TOKENS), F.translate(text, ",₦$", ""))
 
 
 def money_from_text(text: Column) -> Column:
@@ -118,11 +118,14 @@ def parse_plain_number(c: Column | str) -> Column:
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
+def _flag_map() -> Column:
+    pairs = [(t, 1) for t in FLAG_TRUE] + [(t, 0) for t in FLAG_FALSE]
+    return F.create_map(*[x for k, v in pairs for x in (F.lit(k), F.lit(v))])
+
+
 def parse_flag(c: Column | str) -> Column:
-    """Yes/no text to 1, 0 or null, ignoring case and surrounding white space."""
-    text = F.lower(strip_whitespace(_col(c)))
-    return (
-        F.when(text.isin(FLAG_TRUE), F.lit(1))
-        .when(text.isin(FLAG_FALSE), F.lit(0))
-        .otherwise(F.lit(None).cast("int"))
-    )
+    """Yes/no text to 1, 0 or null, ignoring case and surrounding white space.
+
+    One constant-map lookup per cell keeps the generated code small.
+    """
+    return F.try_element_at(_flag_map(), F.lower(strip_whitespace(_col(c)))).cast("int")

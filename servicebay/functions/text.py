@@ -37,6 +37,11 @@ CATEGORY_NULL_TOKENS = ["", "n/a", "nan", "-nan", "null"]
 # Every character Python's str.isspace() accepts: ASCII controls \t..\r, the
 # separators 0x1C-0x1F, NEL and all Unicode space separators (no-break space included).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -50,17 +55,22 @@ def null_missing_tokens(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Removes leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Removes leading and trailing white space, Unicode spaces included.
+
+    A character-set trim, not a regular expression: it runs per cell in codegen.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_category(c: Column | str) -> Column:
     """Trims, lower-cases and collapses every white-space run to one space.
 
     Results that are empty or spell a missing value become null; typos are kept.
+    Every white-space character becomes a plain space by ``translate`` (a
+    character map, no regular expression); runs of spaces then collapse to one.
     """
-    text = F.lower(strip_whitespace(c))
-    text = F.regexp_replace(text, rf"{WHITESPACE_CLASS}+", " ")
+    spaced = F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    text = F.regexp_replace(F.lower(F.btrim(spaced, F.lit(" "))), " {2,}", " ")
     return F.when(~text.isin(CATEGORY_NULL_TOKENS), text)
 
 

@@ -39,10 +39,14 @@ def parse_columns(visits: DataFrame, date_layouts: list[str] | None = None) -> D
 
     The input holds text cells with missing-value tokens already null.  Column
     roles follow :mod:`servicebay.schema`; a role column that is absent is skipped.
-    Dates and money are parsed in two projections: the first extracts the text
-    fields once, the second builds the values from them, which keeps the generated
-    code small and each regular expression evaluated once per cell.
+    Dates and money are parsed in two projections (text fields first, values
+    second) so each regular expression runs once per cell.  The twelve category
+    and eight flag columns are each normalised by one ``transform`` over an array
+    of the row's cells, which keeps the generated code of the stage small enough
+    for the JIT compiler.
     """
+    cats = [c for c in CATEGORY_COLUMNS if c in visits.columns]
+    flags = [c for c in FLAG_COLUMNS if c in visits.columns]
     prepared, final = [], []
     for c in visits.columns:
         if c in DATE_COLUMNS:
@@ -54,15 +58,17 @@ def parse_columns(visits: DataFrame, date_layouts: list[str] | None = None) -> D
         elif c in MEASURE_COLUMNS:
             prepared.append(parse_plain_number(c).alias(c))
             final.append(F.col(c))
-        elif c in CATEGORY_COLUMNS:
-            prepared.append(normalize_category(c).alias(c))
-            final.append(F.col(c))
-        elif c in FLAG_COLUMNS:
-            prepared.append(parse_flag(c).alias(c))
-            final.append(F.col(c))
+        elif c in cats:
+            final.append(F.col("_cats")[cats.index(c)].alias(c))
+        elif c in flags:
+            final.append(F.col("_flags")[flags.index(c)].alias(c))
         else:
             prepared.append(F.col(c))
             final.append(F.col(c))
+    if cats:
+        prepared.append(F.transform(F.array(*cats), normalize_category).alias("_cats"))
+    if flags:
+        prepared.append(F.transform(F.array(*flags), parse_flag).alias("_flags"))
     return visits.select(*prepared).select(*final)
 
 

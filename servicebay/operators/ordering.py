@@ -23,6 +23,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 OrderSpec = Sequence["str | tuple[str, bool]"]
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -117,6 +119,9 @@ def value_counts_ranked(
     (rows of the group with a smaller value) and ``_m`` (non-null rows of the group)."""
     group = list(group)
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # One row per distinct value: stored once, then counted, sampled and ranked
+    # without recomputing the (possibly expensive) input plan.
+    counts = materialize(counts)
     ranked = prefix_sums(counts, [*group, value], weight="_c", out="_before", **kw)
     # One row per group (a handful): safe to broadcast.
     stats = ranked.groupBy(*group).agg(F.min("_before").alias("_start"), F.sum("_c").alias("_m"))

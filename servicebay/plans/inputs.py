@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.cleaning import clean_service_records
+from ..operators.cleaning import clean_visits, collect_medians, impute_with, numeric_medians
 from ..operators.customers import customer_features
 from ..operators.segments import segment_customers
 from ..operators.timeseries import demand_series
@@ -43,8 +43,13 @@ def workshops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned visit records (lazy, medians already resolved)."""
-    return clean_service_records(visit_exports(spark, data_dir))
+    """Cleaned visit records.
+
+    Parsing is the costly, per-cell part, so the parsed and key-filtered lines are
+    materialized once; the median pass and the imputed output both read that copy.
+    """
+    kept = materialize(clean_visits(visit_exports(spark, data_dir)))
+    return impute_with(kept, collect_medians(numeric_medians(kept)))
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:

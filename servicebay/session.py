@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,11 +55,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the reliable checkpoint folder and cuts its lineage.
+    """Writes ``df`` as Parquet under the checkpoint folder and reads it back.
 
-    Used before an intermediate result is scanned several times (ranks, quantiles)
-    so that each pass reads stored rows instead of recomputing the whole plan, and a
-    lost executor costs a re-read rather than a recomputation.
+    Used before an intermediate result is scanned several times (ranks, quantiles,
+    model fits) so that each pass reads stored rows instead of recomputing the
+    plan; the lineage is cut, so a lost executor costs a re-read, not a
+    recomputation.  Unlike ``DataFrame.checkpoint`` this computes the plan once and
+    keeps a columnar copy that later scans can prune and filter.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = _join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -44,9 +44,22 @@ def table_path(source_dir: str, name: str) -> str:
     return posixpath.join(source_dir.rstrip("/"), f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when a scan has fewer splits than the cluster has cores.
+
+    Cleaning costs CPU per cell, so a small table stored as one file would run in a
+    single task.  Large inputs already have many splits and are left as they are:
+    no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_visit_lines(spark: SparkSession, path: str) -> DataFrame:
     """The landed visit lines exactly as stored, under the declared all-text schema."""
-    return spark.read.schema(VISIT_TEXT_SCHEMA).parquet(path)
+    return spread(spark.read.schema(VISIT_TEXT_SCHEMA).parquet(path))
 
 
 def null_visit_tokens(lines: DataFrame) -> DataFrame:
