@@ -23,38 +23,38 @@ from ..operators.splits import stratified_split
 from ..schema import CHURN_FEATURES, CUSTOMER_FEATURE_SCHEMA, SEGMENT_SCHEMA
 from ..session import materialize, stage_path
 from ..sources.stage import read_stage_table, write_stage_table
-from .inputs import cleaned_visits, features_table, segments_table
+from .inputs import PROFILE_COLUMNS, cleaned_visits, features_table, segments_table
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_of(cleaned_visits(spark, data_dir))
+    return profile_of(cleaned_visits(spark, data_dir, PROFILE_COLUMNS))
 
 
 def tenure_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    visits = cleaned_visits(spark, data_dir)
+    visits = cleaned_visits(spark, data_dir, PROFILE_COLUMNS)
     return tenure_recency_of(profile_of(visits), date_bounds(visits)).select(
         "Customer_ID", "tenure_days", "days_since_last_visit"
     )
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_features(cleaned_visits(spark, data_dir)).select("Customer_ID", "days_since_last_visit", "churned")
+    return customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS)).select("Customer_ID", "days_since_last_visit", "churned")
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feature table, written as a stage table and read back typed."""
     path = stage_path(spark, data_dir, "customer_features")
-    write_stage_table(customer_features(cleaned_visits(spark, data_dir)), path)
+    write_stage_table(customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS)), path)
     return read_stage_table(spark, path, CUSTOMER_FEATURE_SCHEMA)
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn_rate_of(customer_features(cleaned_visits(spark, data_dir)))
+    return churn_rate_of(customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS)))
 
 
 def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered eleven-double feature list (nulls as 0) and label per customer."""
-    feats = customer_features(cleaned_visits(spark, data_dir))
+    feats = customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS))
     vector = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in CHURN_FEATURES])
     return feats.select("Customer_ID", vector.alias("features"), F.col("churned").alias("label"))
 

@@ -20,15 +20,15 @@ from ..operators.timeseries import (
 from ..schema import DEMAND_SERIES_SCHEMA
 from ..session import stage_path
 from ..sources.stage import read_stage_table, write_stage_table
-from .inputs import cleaned_visits, series_table
+from .inputs import DEMAND_COLUMNS, cleaned_visits, series_table
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_gaps_of(daily_counts_of(cleaned_visits(spark, data_dir)))
+    return fill_gaps_of(daily_counts_of(cleaned_visits(spark, data_dir, DEMAND_COLUMNS)))
 
 
 def daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_counts_of(cleaned_visits(spark, data_dir))
+    return daily_counts_of(cleaned_visits(spark, data_dir, DEMAND_COLUMNS))
 
 
 def fill_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def demand_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand series, written as a stage table and read back typed."""
     path = stage_path(spark, data_dir, "demand_series")
-    write_stage_table(demand_series(cleaned_visits(spark, data_dir)).select(*SERIES_COLUMNS), path)
+    write_stage_table(demand_series(cleaned_visits(spark, data_dir, DEMAND_COLUMNS)).select(*SERIES_COLUMNS), path)
     return read_stage_table(spark, path, DEMAND_SERIES_SCHEMA)
 
 

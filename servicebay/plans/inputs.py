@@ -14,6 +14,7 @@ from ..operators.cleaning import clean_visits, collect_medians, impute_with, num
 from ..operators.customers import customer_features
 from ..operators.segments import segment_customers
 from ..operators.timeseries import demand_series
+from ..schema import KEY_COLUMNS, NUMERIC_COLUMNS
 from ..session import materialize
 from ..sources.exports import (
     read_export_files,
@@ -42,19 +43,42 @@ def workshops(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_workshops(spark, table_path(data_dir, "workshops"))
 
 
-def cleaned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned visit records.
+def cleaned_visits(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Cleaned visit records, optionally only ``columns`` of them.
 
     Parsing is the costly, per-cell part, so the parsed and key-filtered lines are
     materialized once; the median pass and the imputed output both read that copy.
+    Naming the needed columns keeps the rest (free-text notes above all) out of
+    the scan, the parse and the stored copy; the keys and the six numeric columns
+    are always kept, since they decide which rows survive and what fills nulls.
     """
-    kept = materialize(clean_visits(visit_exports(spark, data_dir)))
+    lines = visit_exports(spark, data_dir)
+    if columns is not None:
+        wanted = set(columns) | set(KEY_COLUMNS) | set(NUMERIC_COLUMNS)
+        lines = lines.select(*[c for c in lines.columns if c in wanted])
+    kept = materialize(clean_visits(lines))
     return impute_with(kept, collect_medians(numeric_medians(kept)))
 
 
+# Columns each family of jobs reads from the cleaned visits.
+PROFILE_COLUMNS = [
+    "Customer_ID",
+    "Date",
+    "Service_Cost",
+    "Rating",
+    "Wait_Time_Mins",
+    "Parts_Cost",
+    "Labour_Cost",
+    "Return_Visit",
+    "Has_Insurance_Cover",
+    "Promo_Code_Used",
+]
+DEMAND_COLUMNS = ["Date", "Service_Type"]
+
+
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialized customer features."""
-    return materialize(customer_features(cleaned_visits(spark, data_dir)))
+    return materialize(customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS)))
 
 
 def segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +88,4 @@ def segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialized demand series."""
-    return materialize(demand_series(cleaned_visits(spark, data_dir)))
+    return materialize(demand_series(cleaned_visits(spark, data_dir, DEMAND_COLUMNS)))

@@ -12,35 +12,35 @@ from .inputs import cleaned_visits, segments_table, visit_exports
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.overview_kpis(cleaned_visits(spark, data_dir))
+    return reports.overview_kpis(cleaned_visits(spark, data_dir, ["Customer_ID", "Service_Cost", "Rating"]))
 
 
 def monthly_visit_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_volume(cleaned_visits(spark, data_dir))
+    return reports.monthly_volume(cleaned_visits(spark, data_dir, ["Date"]))
 
 
 def top_service_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_service_types(cleaned_visits(spark, data_dir), 10)
+    return reports.top_service_types(cleaned_visits(spark, data_dir, ["Service_Type"]), 10)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rating_distribution(cleaned_visits(spark, data_dir))
+    return reports.rating_distribution(cleaned_visits(spark, data_dir, ["Rating"]))
 
 
 def service_type_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.service_type_list(cleaned_visits(spark, data_dir))
+    return reports.service_type_list(cleaned_visits(spark, data_dir, ["Service_Type"]))
 
 
 def service_type_history(spark: SparkSession, data_dir: str, service_type: str = "oil change") -> DataFrame:
-    return reports.service_history(cleaned_visits(spark, data_dir), service_type)
+    return reports.service_history(cleaned_visits(spark, data_dir, ["Date", "Service_Type"]), service_type)
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.kpi_snapshot(cleaned_visits(spark, data_dir), segments_table(spark, data_dir))
+    return reports.kpi_snapshot(cleaned_visits(spark, data_dir, ["Return_Visit"]), segments_table(spark, data_dir))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_monthly_customers(cleaned_visits(spark, data_dir))
+    return reports.approx_monthly_customers(cleaned_visits(spark, data_dir, ["Date", "Customer_ID"]))
 
 
 def approx_cost_medians(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
