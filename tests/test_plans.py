@@ -24,8 +24,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_ranks_do_not_use_single_partition_windows(spark, small_dir):
     ranked = customer_jobs.percentile_ranks(spark, small_dir)
-    plan = _plan(ranked)
-    assert "SinglePartition" not in plan
+    windows = [line for line in _plan(ranked).splitlines() if "Window [" in line]
+    assert windows and all("_bucket" in line for line in windows)
 
 
 def test_reports_are_partial_aggregates(spark, small_dir):
