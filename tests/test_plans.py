@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from servicebay.plans import customer_jobs, report_jobs
+from servicebay.operators.segments import percentile_ranks
+from servicebay.plans import report_jobs
+from servicebay.plans.inputs import features_table
 from servicebay.plans.inputs import visit_exports
 from servicebay.operators.cleaning import clean_visits
 
@@ -23,7 +25,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_ranks_do_not_use_single_partition_windows(spark, small_dir):
-    ranked = customer_jobs.percentile_ranks(spark, small_dir)
+    # Above one bucket of rows, every window runs per key range, never in one task.
+    ranked = percentile_ranks(features_table(spark, small_dir), rows_per_bucket=50)
     windows = [line for line in _plan(ranked).splitlines() if "Window [" in line]
     assert windows and all("_bucket" in line for line in windows)
 
