@@ -79,11 +79,18 @@ def refresh_cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_clean_load(
-    spark: SparkSession, data_dir: str, files_per_batch: int = 500, max_batches: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int = 500,
+    max_batches: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Loads pending uploads batch by batch (at most ``max_batches`` this run) and
-    returns the cleaned table as it stands after the last loaded batch."""
-    root = stage_path(spark, data_dir, "incremental")
+    returns the cleaned table as it stands after the last loaded batch.
+
+    ``state_dir`` holds the loader's state (default: the data folder's stage folder).
+    """
+    root = state_dir or stage_path(spark, data_dir, "incremental")
     done = 0
     while max_batches is None or done < max_batches:
         if not load_next_batch(spark, data_dir, root, files_per_batch):

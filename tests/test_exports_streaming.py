@@ -119,3 +119,21 @@ def test_stage_table_optional_read(spark, tmp_path):
     write_stage_table(df, str(tmp_path / "t"))
     back = read_stage_table(spark, str(tmp_path / "t"), df.schema)
     assert back.collect() == df.collect() and back.schema == df.schema
+
+
+def test_read_visit_csv_cleans_headers_and_tokens(spark, tmp_path):
+    from servicebay.sources.csv import read_visit_csv
+
+    path = tmp_path / "export.csv"
+    # A made-up branch export with messy header cells and a quoted multi-line note.
+    path.write_text(
+        ' Customer ID ,Date,Service Cost ,Return Visit?,Mechanic Notes\n'
+        'C-000000001,01/02/2024,"45,000",Yes,"line one\nline two"\n'
+        'C-000000002,N/A,NaN,  ,\n',
+        encoding="utf-8",
+    )
+    df = read_visit_csv(spark, str(path), multi_line=True)
+    assert df.columns == ["Customer_ID", "Date", "Service_Cost", "Return_Visit", "Mechanic_Notes"]
+    rows = df.collect()
+    assert rows[0]["Service_Cost"] == "45,000" and rows[0]["Mechanic_Notes"] == "line one\nline two"
+    assert rows[1]["Date"] is None and rows[1]["Service_Cost"] is None
