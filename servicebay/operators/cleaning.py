@@ -29,7 +29,8 @@ from ..schema import (
     MONEY_COLUMNS,
     NUMERIC_COLUMNS,
 )
-from .ordering import exact_median
+from ..session import materialize
+from .ordering import order_statistics
 
 MEDIAN_SCHEMA = "column_name string, median double, filled bigint"
 
@@ -103,8 +104,10 @@ def rejected_lines(raw: DataFrame, date_layouts: list[str] | None = None) -> Dat
 def numeric_medians(kept: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact median and null count of each numeric column over the kept rows.
 
-    The columns are stacked into one long (column_name, value) table so that a
-    single distributed order-statistics pass serves all six.
+    The columns are stacked into one long (column_name, value) table and counted
+    per distinct value, nulls included, in a single pass; that small table is
+    stored once and serves both the null counts and the distributed
+    order-statistics pass for all six medians.
     """
     cols = [c for c in (columns or NUMERIC_COLUMNS) if c in kept.columns]
     stacked = kept.select(
@@ -112,15 +115,25 @@ def numeric_medians(kept: DataFrame, columns: list[str] | None = None) -> DataFr
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
         ).alias("_kv")
     ).select("_kv.column_name", "_kv.value")
-    medians = exact_median(stacked, "value", group=["column_name"])
-    filled = kept.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    filled_long = filled.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("filled")) for c in cols])).alias(
-            "_f"
-        )
-    ).select("_f.column_name", "_f.filled")
-    return filled_long.join(medians.select("column_name", "median"), "column_name", "left").select(
-        "column_name", F.col("median").cast("double"), F.col("filled").cast("long")
+    counts = materialize(stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    stats = order_statistics(
+        counts,
+        "value",
+        {"_lo": lambda m: F.floor((m - 1) / 2), "_hi": lambda m: F.ceil((m - 1) / 2)},
+        group=["column_name"],
+        counted="n",
+    ).select("column_name", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
+    filled = counts.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("filled")
+    )
+    names = kept.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _ord int")
+    # One row per numeric column on every side.
+    return (
+        F.broadcast(names)
+        .join(filled, "column_name", "left")
+        .join(stats, "column_name", "left")
+        .orderBy("_ord")
+        .select("column_name", F.col("median").cast("double"), F.coalesce(F.col("filled"), F.lit(0)).cast("long").alias("filled"))
     )
 
 

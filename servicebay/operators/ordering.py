@@ -113,15 +113,22 @@ def prefix_sums(
 
 
 def value_counts_ranked(
-    df: DataFrame, value: str, group: Sequence[str] = (), **kw
+    df: DataFrame, value: str, group: Sequence[str] = (), counted: str | None = None, **kw
 ) -> DataFrame:
     """Distinct non-null ``value`` per group with ``_c`` (rows holding it), ``_rel``
-    (rows of the group with a smaller value) and ``_m`` (non-null rows of the group)."""
+    (rows of the group with a smaller value) and ``_m`` (non-null rows of the group).
+
+    ``counted`` names a count column when ``df`` already holds one row per
+    (group, value); otherwise rows are counted here.
+    """
     group = list(group)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    # One row per distinct value: stored once, then counted, sampled and ranked
-    # without recomputing the (possibly expensive) input plan.
-    counts = materialize(counts)
+    if counted:
+        counts = df.where(F.col(value).isNotNull()).select(*group, value, F.col(counted).alias("_c"))
+    else:
+        counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+        # One row per distinct value: stored once, then counted, sampled and ranked
+        # without recomputing the (possibly expensive) input plan.
+        counts = materialize(counts)
     ranked = prefix_sums(counts, [*group, value], weight="_c", out="_before", **kw)
     # One row per group (a handful): safe to broadcast.
     stats = ranked.groupBy(*group).agg(F.min("_before").alias("_start"), F.sum("_c").alias("_m"))
