@@ -122,3 +122,18 @@ def test_demand_model_learns_weekday_signal(spark):
     model = fit_regressor(df, dict(maxIter=10, stepSize=0.3, maxDepth=3, seed=42, minInstancesPerNode=5, maxBins=32))
     pred = {r["features"][3]: r["raw_prediction"] for r in predict_regression(model, df).select("features", "raw_prediction").collect()}
     assert pred[1.0] > pred[0.0] + 2
+
+
+def test_recursive_forecast_shape(spark, small_dir):
+    from servicebay.operators.models import forecast_ahead
+    from servicebay.plans.model_jobs import demand_inputs
+    from servicebay.plans.inputs import series_table
+
+    rows, vocabulary = demand_inputs(spark, small_dir)
+    model = fit_regressor(rows.where(~F.col("is_test")), dict(maxIter=3, stepSize=0.3, maxDepth=3, seed=42, minInstancesPerNode=20, maxBins=32))
+    series = series_table(spark, small_dir)
+    last = series.agg(F.max("Date")).first()[0]
+    out = forecast_ahead(model, vocabulary, series, horizon=7).collect()
+    assert len(out) == 7 * len(vocabulary)
+    assert {(r["Date"] - last).days for r in out} == set(range(1, 8))
+    assert all(r["horizon"] == (r["Date"] - last).days and r["prediction"] >= 0 for r in out)
