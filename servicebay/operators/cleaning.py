@@ -32,9 +32,6 @@ from ..schema import (
 from ..session import materialize
 from .ordering import order_statistics
 
-MEDIAN_SCHEMA = "column_name string, median double, filled bigint"
-
-
 def parse_columns(visits: DataFrame, date_layouts: list[str] | None = None) -> DataFrame:
     """Gives every known column its type; unknown columns pass through unchanged.
 

@@ -172,8 +172,3 @@ def risk_tier(probability: Column | str, bands=RISK_BANDS, labels=tuple(RISK_TIE
         cond = (p > F.lit(lo)) & (p <= F.lit(hi))
         tier = F.when(cond, F.lit(lab)) if tier is None else tier.when(cond, F.lit(lab))
     return tier
-
-
-def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order`` (a bounded per-partition top-k, then merge)."""
-    return df.orderBy(*order).limit(k)

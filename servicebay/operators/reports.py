@@ -7,7 +7,7 @@ shuffle) or bounded top-k selections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import RISK_TIERS, VALUE_TIERS
@@ -42,8 +42,6 @@ def top_service_types(visits: DataFrame, k: int = 10) -> DataFrame:
     )
     top = counts.orderBy(F.col("visits").desc(), F.col("Service_Type").asc()).limit(k)
     # At most k rows remain: ranking them needs no distribution.
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("visits").desc(), F.col("Service_Type").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "Service_Type", "visits")
 
