@@ -30,8 +30,9 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
 def baseline_comparison(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """MAE against constant predictors built from the mean label.
 
-    ``baseline_mae`` truncates the mean toward zero (the reported figure of the
-    original report); ``baseline_mae_exact`` uses the mean itself.
+    ``baseline_mae`` predicts the mean truncated toward zero (an integer count,
+    as the demand report has always stated it); ``baseline_mae_exact`` uses the
+    mean itself.
     """
     y = F.col(label).cast("double")
     mean = df.agg(F.avg(y)).scalar()

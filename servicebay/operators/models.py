@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir, materialize
 from .timeseries import calendar_features
 
-# The reference configuration: LightGBM's leaf-wise defaults mapped onto MLlib's
-# level-wise trees (20 rows per leaf, 255 bins).
+# Default model sizes: tree count, learning rate and depth per model, with at least
+# 20 rows per leaf and 255 histogram bins.
 DEMAND_PARAMS = dict(maxIter=300, stepSize=0.05, maxDepth=6, seed=42, minInstancesPerNode=20, maxBins=255)
 CHURN_PARAMS = dict(maxIter=200, stepSize=0.05, maxDepth=5, seed=42, minInstancesPerNode=20, maxBins=255)
 
