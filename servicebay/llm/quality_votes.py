@@ -24,7 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import SPACE, let, text_or_empty, words_of
+from ..session import materialize
+from .texts import SPACE, let, text_or_empty, unused_name, words_of
 
 SIGNALS = [
     "n_words",
@@ -203,7 +204,18 @@ def fit_votes(docs: DataFrame, signals: str, iterations: int = 30) -> VoteModel:
     return model
 
 
-def judge(docs: DataFrame, signals: str, model: VoteModel) -> tuple[Column, Column]:
+def judge(signals: str, model: VoteModel) -> tuple[Column, Column]:
     """Columns for the posterior probability of quality and for the verdict."""
     probability = model.probability(rule_votes(signals))
     return probability, ~base_failed(signals) & (probability >= 0.5)
+
+
+def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the fixed rule and the votes accept, with all their columns.
+
+    The signals are stored beside the rows, so they are computed once and no row has to be found again.
+    """
+    signals = unused_name(docs, "signals")
+    judged = materialize(docs.withColumn(signals, quality_signals(text_col)))
+    _, kept = judge(signals, fit_votes(judged, signals))
+    return judged.filter(kept).drop(signals)

@@ -7,12 +7,13 @@ which two runs, or two systems, can be compared without moving texts.
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from . import byte_bpe, exact_dedup, quality_votes, source_mix
+from ..session import ensure_checkpoint_dir, materialize
+from . import backoff_lm, byte_bpe, exact_dedup, language_id, near_duplicates, quality_votes, source_mix, token_store
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int):
+    """A document's fold by the CRC-32 of its id as text; a missing id counts as empty."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes the ids of all texts to a token store and describes every document as read from it.
+
+    ``ids_crc32`` covers the document's ids, its end id included, as little-endian 32-bit numbers.
+    """
+    with open(tokenizer_file("word_bpe_49k.json", tokenizer_dir), "rb") as file:
+        definition = file.read()
+    path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid4().hex}"
+    token_store.write_tokens(_documents(spark, data_dir), path, definition, end_id=2)
+    return token_store.document_checksums(spark, path)
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encodes and decodes every text: number of ids, and digests of the ids and the decoded bytes."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -41,7 +59,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = materialize(
         _documents(spark, data_dir).select("doc_id", quality_votes.quality_signals("text").alias("signals"))
     )
-    probability, kept = quality_votes.judge(signals, "signals", quality_votes.fit_votes(signals, "signals"))
+    probability, kept = quality_votes.judge("signals", quality_votes.fit_votes(signals, "signals"))
     return signals.select(
         "doc_id",
         *[F.col("signals")[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
@@ -59,3 +77,33 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document when the sources are mixed to their target weights."""
     return source_mix.mix_report(_documents(spark, data_dir))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every text under a model of six folds in seven, beside a unigram baseline."""
+    held_out = _fold(7) == 2
+    scored = backoff_lm.score_texts(_documents(spark, data_dir), ~held_out)
+    return scored.select(
+        "doc_id",
+        (~F.col("learn")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every text, learned from the labels of four folds in five."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _fold(5) == 0)
+    model = language_id.learn_languages(docs.filter("not held_out"))
+    predicted = docs.select("doc_id", "held_out", language_id.predict_language(docs, model).alias("predicted"))
+    return predicted.select(
+        "doc_id", "held_out", F.col("predicted.lang").alias("lang_pred"), F.col("predicted.score").alias("score")
+    )
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies and number of similar texts for every document."""
+    return near_duplicates.near_duplicates(_documents(spark, data_dir))
