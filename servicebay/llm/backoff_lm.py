@@ -7,9 +7,8 @@ arcs are single words and one for all unseen words.  A text is read once from le
 carries the last words, and the weights of the arcs add up to the log-probability.
 
 The automaton grows with the corpus, so no machine holds it.  Documents are dealt into shards of
-bounded size.  A shard lists the n-grams of its own texts, buckets of n-grams add up their counts over
-all shards, and every shard gets back the counts in the order of its list: exactly the slice of the
-automaton that its texts run through.  A frequent n-gram is one number per shard.
+bounded size, and each shard gets the counts of the whole corpus for the n-grams of its own texts
+(see ``shards``): exactly the slice of the automaton that these texts run through.
 
 Tokens are words in lower case (ASCII letters only) and one end per text.  Words and n-grams are known
 by 64-bit hashes.
@@ -29,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .shards import COUNTS, TOTALS, SpanHashes, add_up, count_rows, mixed, own_totals
 from .texts import text_or_empty
 
 ORDER = 2
@@ -37,38 +37,18 @@ FAILURE_SHARE = 0.7
 #: Taken from the count of every known word in favour of unseen words.
 DISCOUNT = 0.6
 SHARD_TOKENS = 2_000_000
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_STEP = 0xD1342543DE82EF95
 _END = np.uint64(1)
 
 
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    keys = (keys ^ (keys >> np.uint64(32))) * _MIX
-    return keys ^ (keys >> np.uint64(29))
-
-
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens end to end, and the position of each text's end token.
-
-    A word's hash is a polynomial over its bytes, taken from running sums over the whole batch.
-    """
+    """Hashes of all tokens end to end, and the position of each text's end token."""
     lower = pc.ascii_lower(texts)
     sizes = pc.binary_length(lower).to_numpy(zero_copy_only=False).astype(np.int64)
     data = np.frombuffer(" ".join(lower.to_pylist()).encode() + b" ", np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     begin, end = edges[::2], edges[1::2]
-    powers = np.full(len(data) + 1, _STEP, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    table = _mixed(np.arange(1, 257, dtype=np.uint64))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * powers[:-1], out=sums[1:])
-    # Dividing by the power at the word's begin makes the hash independent of its place.
-    inverse = np.full(len(data) + 1, pow(_STEP, -1, 2**64), np.uint64)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    words = _mixed((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+    words = SpanHashes(data).of(begin, end)
     per_text = np.diff(np.searchsorted(begin, np.cumsum(sizes + 1)), prepend=0)
     ends = np.cumsum(per_text + 1) - 1
     found = np.full(len(words) + len(sizes), _END, np.uint64)
@@ -98,8 +78,8 @@ def _grams(found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     depth = np.arange(len(found)) - np.repeat(starts, np.diff(np.append(starts, len(found))))
     levels, gram = [found], found
     for order in range(1, ORDER):
-        gram = np.concatenate([found[:1], _mixed(gram[:-1] + np.uint64(order)) ^ found[1:]])
-        levels.append(_mixed(gram))
+        gram = np.concatenate([found[:1], mixed(gram[:-1] + np.uint64(order)) ^ found[1:]])
+        levels.append(mixed(gram))
     inside = np.stack([depth >= order for order in range(ORDER)])
     keys, place = np.unique(np.stack(levels)[inside], return_inverse=True)
     places = np.full(inside.shape, -1, np.int64)
@@ -107,21 +87,6 @@ def _grams(found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys, places
 
 
-def _squeeze(values: np.ndarray) -> bytes:
-    """Bytes of whole numbers, lowest bytes of all first, so that high zeros compress to nothing."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _expand(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
-
-
-def _bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted keys; buckets are equal ranges of hashes."""
-    limits = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
-
-
 def _list_grams(buckets: int):
     def list_grams(shard: pa.Table) -> pa.Table:
         found, ends = _by_batch(shard.column("text"))
@@ -129,45 +94,19 @@ def _list_grams(buckets: int):
         learn = np.repeat(shard.column("learn").to_numpy(), np.diff(ends, prepend=-1))
         used = places[:, learn]
         counts = np.bincount(used[used >= 0], minlength=len(keys))
-        edges = _bucket_edges(keys, buckets)
-        own = [(b, edges[b], edges[b + 1]) for b in range(buckets) if edges[b] < edges[b + 1]]
-        return pa.table(
-            {
-                "shard": pa.array([shard.column("shard")[0].as_py()] * len(own), pa.int64()),
-                "bucket": pa.array([b for b, _, _ in own], pa.int64()),
-                "keys": pa.array([_squeeze(np.diff(keys[i:j], prepend=np.uint64(0))) for _, i, j in own], pa.binary()),
-                "counts": pa.array([_squeeze(counts[i:j]) for _, i, j in own], pa.binary()),
-            }
-        )
+        return count_rows(shard.column("shard")[0].as_py(), keys, counts, buckets)
 
     return list_grams
 
 
-def _add_up(bucket: pa.Table) -> pa.Table:
-    """Replaces each shard's counts by the counts of the whole corpus."""
-    keys = [np.cumsum(_expand(k.as_py()), dtype=np.uint64) for k in bucket.column("keys")]
-    counts = np.concatenate([_expand(c.as_py()) for c in bucket.column("counts")])
-    place = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    totals = np.bincount(place, weights=counts)[place]
-    parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table(
-        {
-            "shard": bucket.column("shard"),
-            "bucket": bucket.column("bucket"),
-            "counts": pa.array([_squeeze(p) for p in parts], pa.binary()),
-        }
-    )
-
-
 def _traverse(train_tokens: int, known_words: int):
     total, kinds = max(train_tokens, 1), known_words
 
     def traverse(shard: pa.Table, slices: pa.Table) -> pa.Table:
         found, ends = _by_batch(shard.column("text"))
         _, places = _grams(found, ends)
-        order = np.argsort(slices.column("bucket").to_numpy())
-        counts = np.concatenate([_expand(slices.column("counts")[int(i)].as_py()) for i in order]).astype(np.float64)
-        seen = np.where(places >= 0, counts[places], 0.0)
+        counts = own_totals(slices)
+        seen = np.where(places >= 0, counts[places], 0).astype(np.float64)
         # Arcs of the empty state, then those of longer and longer states where the text has them.
         unseen = DISCOUNT * kinds / total if kinds else 1.0
         chance = np.where(seen[0] > 0, (seen[0] - DISCOUNT) / total, unseen)
@@ -227,9 +166,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)))
     by_shard = dealt.groupBy("shard")
     counts = (
-        by_shard.applyInArrow(_list_grams(shards), "shard long, bucket long, keys binary, counts binary")
+        by_shard.applyInArrow(_list_grams(shards), COUNTS)
         .groupBy("bucket")
-        .applyInArrow(_add_up, "shard long, bucket long, counts binary")
+        .applyInArrow(add_up, TOTALS)
     )
     scored = by_shard.cogroup(counts.groupBy("shard")).applyInArrow(
         _traverse(train_tokens, known_words),

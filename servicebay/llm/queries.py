@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, materialize
-from . import backoff_lm, byte_bpe, exact_dedup, language_id, near_duplicates, quality_votes, source_mix, token_store
+from . import (
+    backoff_lm,
+    byte_bpe,
+    exact_dedup,
+    language_id,
+    near_duplicates,
+    quality_votes,
+    repeated_passages,
+    source_mix,
+    token_store,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +117,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies and number of similar texts for every document."""
     return near_duplicates.near_duplicates(_documents(spark, data_dir))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one already has, and a digest of what remains."""
+    found = repeated_passages.remove_repeated_passages(_documents(spark, data_dir))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
