@@ -13,7 +13,7 @@ from .text import WHITESPACE_CLASS, strip_whitespace
 
 # Accepted visit-date layouts (whole cell), day before month in the first two; an
 # optional " H:mm" / " HH:mm" 24-hour time may follow.  Codes order the fields.
-_TIME = r"( [0-9]{1,2}:[0-9]{2})?$"
+_TIME = r"( [0-9]{1,2}:[0-9]{2})?\z"
 DATE_LAYOUTS = {
     "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME,
     "d-M-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}" + _TIME,
@@ -25,7 +25,7 @@ MONEY_NULL_TOKENS = ["na", "n/a", "none", "", "nan"]
 MONEY_SUFFIX_SCALE = {"k": 1_000.0, "m": 1_000_000.0}
 
 # Optional sign, digits with an optional fraction (or a dot and digits), optional exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 FLAG_TRUE = ["yes", "y", "true", "1"]
 FLAG_FALSE = ["no", "n", "false", "0"]
@@ -58,7 +58,7 @@ def date_from_fields(fields: Column) -> Column:
     parts, year_first = fields["parts"], fields["year_first"]
 
     def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
     year = F.when(year_first, part(1)).otherwise(part(3))
     day = F.when(year_first, part(3)).otherwise(part(1))
@@ -88,13 +88,17 @@ def money_text(c: Column | str) -> Column:
 
 
 def money_from_text(text: Column) -> Column:
-    """The leading number of :func:`money_text` times its k/m multiplier; else null."""
+    """The leading number of :func:`money_text` times its k/m multiplier; else null.
+
+    A number too large for a double is null too, so that it cannot spoil an average.
+    """
     number = F.regexp_extract(text, MONEY_PATTERN, 1)
     suffix = F.regexp_extract(text, MONEY_PATTERN, 2)
     scale = F.when(suffix == "k", F.lit(MONEY_SUFFIX_SCALE["k"])).when(
         suffix == "m", F.lit(MONEY_SUFFIX_SCALE["m"])
     ).otherwise(F.lit(1.0))
-    return number.try_cast("double") * scale
+    value = number.try_cast("double") * scale
+    return F.when(value != F.lit(float("inf")), value)
 
 
 def parse_money(c: Column | str) -> Column:

@@ -124,10 +124,8 @@ def numeric_medians(kept: DataFrame, columns: list[str] | None = None) -> DataFr
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("filled")
     )
     names = kept.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _ord int")
-    # One row per numeric column on every side.
     return (
-        F.broadcast(names)
-        .join(filled, "column_name", "left")
+        names.join(filled, "column_name", "left")
         .join(stats, "column_name", "left")
         .orderBy("_ord")
         .select("column_name", F.col("median").cast("double"), F.coalesce(F.col("filled"), F.lit(0)).cast("long").alias("filled"))

@@ -11,25 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sums import exact_total
+
 CUSTOMER_KEY = "Customer_ID"
 
 
 def whole_days(start, end):
-    """Whole days elapsed from ``start`` to ``end`` (rounded down: 23:00 to 01:00 is 0)."""
-    return F.timestamp_diff("DAY", start, end).cast("long")
+    """Whole days elapsed from ``start`` to ``end`` (rounded down: 23:00 to 01:00 is 0).
+
+    The difference of two local times is an interval, so the session's time zone and its clock
+    changes play no part.
+    """
+    return F.extract(F.lit("DAY"), end - start).cast("long")
 
 
 def customer_profile(visits: DataFrame, key: str = CUSTOMER_KEY) -> DataFrame:
     """Twelve aggregates per customer over cleaned visits; repeated rows count.
 
-    Sums go through ``decimal(28,4)`` so the total does not depend on the order in
-    which partitions are added (it feeds a rank); an all-null sum is 0.
+    The total does not depend on the order in which partitions are added (it feeds a
+    rank); an all-null sum is 0.
     """
-    spend_sum = F.sum(F.col("Service_Cost").try_cast("decimal(28,4)"))
     return visits.groupBy(key).agg(
         F.count(F.lit(1)).alias("total_visits"),
         F.avg("Service_Cost").alias("avg_service_cost"),
-        F.coalesce(spend_sum.cast("double"), F.lit(0.0)).alias("total_spend"),
+        F.coalesce(exact_total("Service_Cost"), F.lit(0.0)).alias("total_spend"),
         F.avg("Rating").alias("avg_rating"),
         F.avg("Wait_Time_Mins").alias("avg_wait_time"),
         F.avg("Parts_Cost").alias("avg_parts_cost"),
@@ -42,6 +47,11 @@ def customer_profile(visits: DataFrame, key: str = CUSTOMER_KEY) -> DataFrame:
     )
 
 
+def visit_dates(visits: DataFrame, key: str = CUSTOMER_KEY) -> DataFrame:
+    """First and last visit per customer: all that tenure, recency and churn labels need."""
+    return visits.groupBy(key).agg(F.max("Date").alias("last_visit_date"), F.min("Date").alias("first_visit_date"))
+
+
 def date_bounds(visits: DataFrame, date: str = "Date") -> Column:
     """The dataset's first and last visit as a struct scalar subquery (``first``, ``last``).
 

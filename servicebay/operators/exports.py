@@ -90,7 +90,7 @@ def workshop_consistency(visits: DataFrame, files: DataFrame, workshops: DataFra
         F.count_if(F.col("closed_on").isNotNull() & (F.col("_day") > F.col("closed_on"))).alias("after_closing"),
     )
     return (
-        F.broadcast(workshops.select("workshop_code"))
+        workshops.select("workshop_code")
         .join(per_branch, "workshop_code", "left")
         .select(
             "workshop_code",

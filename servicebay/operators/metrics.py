@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import RISK_TIERS
+from ..session import materialize
 from .ordering import prefix_sums
 
 RISK_BANDS = (0.0, 0.4, 0.7, 1.0)
@@ -52,8 +53,11 @@ def baseline_comparison(df: DataFrame, label: str, prediction: str) -> DataFrame
 
 
 def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
-    return df.groupBy(F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+    """Rows of each class per score, stored once: ranges, offsets and totals all read them."""
+    return materialize(
+        df.groupBy(F.col(score).cast("double").alias("_s")).agg(
+            F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+        )
     )
 
 
@@ -106,10 +110,8 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str, classes=(0, 1),
     counts = df.groupBy(F.col(label).cast("int").alias("actual"), F.col(prediction).cast("int").alias("predicted")).agg(
         F.count(F.lit(1)).alias(out)
     )
-    # The grid has len(classes)^2 rows: safe to broadcast.
     return (
-        F.broadcast(grid)
-        .join(counts, ["actual", "predicted"], "left")
+        grid.join(counts, ["actual", "predicted"], "left")
         .select("actual", "predicted", F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out))
         .orderBy("actual", "predicted")
     )

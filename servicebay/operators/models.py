@@ -99,16 +99,18 @@ def clipped(c: Column) -> Column:
 def forecast_ahead(model, vocabulary: list[str], series: DataFrame, horizon: int = 7) -> DataFrame:
     """Recursive day-ahead forecast for each type over ``horizon`` days after the span.
 
-    History starts from the last 7 actual days of each type; each day's floored
+    History starts from the last 7 actual days of each type, the span's first day
+    included, which the series only holds as the lag of its second; each day's floored
     forecast becomes history for the next.  The working table has
     (types x 7) rows, and each step is materialized so the plan stays one step deep.
     """
     last_day = series.agg(F.max("Date")).scalar()
-    history = materialize(
-        series.where(F.col("Date") > F.date_sub(last_day, 7)).select(
-            "Date", "Service_Type", F.col("Service_Count").cast("double").alias("count")
-        )
+    first_day = series.agg(F.min("Date")).scalar()
+    actual = series.select("Date", "Service_Type", F.col("Service_Count").cast("double").alias("count"))
+    before = series.where(F.col("Date") == first_day).select(
+        F.date_sub("Date", 1).alias("Date"), "Service_Type", F.col("lag_1").alias("count")
     )
+    history = materialize(actual.unionByName(before).where(F.col("Date") > F.date_sub(last_day, 7)))
     types = series.select("Service_Type").distinct()
     outputs = []
     for h in range(1, horizon + 1):

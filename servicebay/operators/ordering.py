@@ -7,7 +7,7 @@ many rows come before a row in some global order.  A window without
 1. split the key space into ranges whose boundaries are taken, once, from a small
    sample and written into the plan as literals (so reruns and lost tasks see the
    same buckets);
-2. total the weights per range (one small aggregate, at most ``max_buckets`` rows);
+2. total the weights per range (one small aggregate, one row per range);
 3. run the running sum inside each range only, and add the range's offset.
 
 Ranges hold about ``rows_per_bucket`` rows each whatever the key distribution,
@@ -28,7 +28,8 @@ from ..session import materialize
 OrderSpec = Sequence["str | tuple[str, bool]"]
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 256
+#: A value held by more rows than this is joined to its rank apart from the others.
+HOT_VALUE_ROWS = 1_000_000
 _SAMPLES_PER_BUCKET = 64
 
 
@@ -67,7 +68,6 @@ def prefix_sums(
     weight: str | None = None,
     out: str = "before",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
     seed: int = 42,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``weight`` (1 per row if None) over all rows strictly
@@ -82,7 +82,7 @@ def prefix_sums(
     types = {f.name: f.dataType for f in df.schema.fields}
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     n = df.count()
-    buckets = min(max_buckets, max(1, -(-n // max(1, rows_per_bucket))))
+    buckets = max(1, -(-n // max(1, rows_per_bucket)))
     bounds: list[tuple] = []
     if buckets > 1:
         fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / n)
@@ -130,9 +130,8 @@ def value_counts_ranked(
         # without recomputing the (possibly expensive) input plan.
         counts = materialize(counts)
     ranked = prefix_sums(counts, [*group, value], weight="_c", out="_before", **kw)
-    # One row per group (a handful): safe to broadcast.
     stats = ranked.groupBy(*group).agg(F.min("_before").alias("_start"), F.sum("_c").alias("_m"))
-    joined = ranked.join(F.broadcast(stats), group) if group else ranked.crossJoin(F.broadcast(stats))
+    joined = ranked.join(stats, group) if group else ranked.crossJoin(stats)
     return joined.withColumn("_rel", F.col("_before") - F.col("_start")).drop("_before", "_start")
 
 
@@ -192,11 +191,20 @@ def interpolated_quantiles(
 
 
 def average_percentile_rank(
-    df: DataFrame, value: str, out: str, key: Sequence[str] | None = None, **kw
+    df: DataFrame, value: str, out: str, hot_rows: int = HOT_VALUE_ROWS, **kw
 ) -> DataFrame:
     """Adds ``out``: the ascending rank of ``value`` with ties sharing the mean of
-    their ranks, divided by the number of non-null values; null stays null."""
-    ranked = value_counts_ranked(df, value, (), **kw).select(
-        value, ((F.col("_rel") + (F.col("_c") + 1) / 2) / F.col("_m")).alias(out)
-    )
-    return df.join(ranked, on=value, how="left")
+    their ranks, divided by the number of non-null values; null stays null.
+
+    Values held by more than ``hot_rows`` rows, of which there can only be one per
+    ``hot_rows`` rows, are few enough to be looked up where their rows lie; only the
+    rows of other values are shuffled to meet their ranks.
+    """
+    rank = ((F.col("_rel") + (F.col("_c") + 1) / 2) / F.col("_m")).alias(out)
+    ranked = materialize(value_counts_ranked(df, value, (), **kw).select(value, rank, "_c"))
+    hot = ranked.where(F.col("_c") > hot_rows).drop("_c")
+    if hot.isEmpty():
+        return df.join(ranked.drop("_c"), on=value, how="left")
+    spread = df.join(F.broadcast(hot), on=value)
+    rest = df.join(F.broadcast(hot.select(value)), on=value, how="left_anti")
+    return spread.unionByName(rest.join(ranked.drop("_c"), on=value, how="left"))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.sums import exact_total
 from ..schema import RISK_TIERS, VALUE_TIERS
+from ..session import materialize
 from .metrics import risk_tier
 from .ordering import prefix_sums
 from .segments import labelled_counts
@@ -81,20 +83,18 @@ def insight_summary(visits: DataFrame, segments: DataFrame, top_risk: DataFrame)
     :func:`top_service_types`, the high-value share from the segments and the
     spend at risk from the top churn-risk list.  Each part is a scalar subquery.
     """
-    revenue = visits.agg(F.sum(F.col("Service_Cost").try_cast("decimal(28,4)")).cast("double")).scalar()
+    revenue = visits.agg(exact_total("Service_Cost")).scalar()
     rating = visits.agg(F.avg("Rating")).scalar()
     top_type = top_service_types(visits, 1).select("Service_Type").scalar()
     high = segments.agg(
         F.struct(
             F.count_if(F.col("ltv_tier") == "High value").alias("n"),
-            F.sum(F.when(F.col("ltv_tier") == "High value", F.col("total_spend").try_cast("decimal(28,4)")))
-            .cast("double")
-            .alias("spend"),
-            F.sum(F.col("total_spend").try_cast("decimal(28,4)")).cast("double").alias("total"),
+            exact_total(F.when(F.col("ltv_tier") == "High value", F.col("total_spend"))).alias("spend"),
+            exact_total("total_spend").alias("total"),
         )
     ).scalar()
     risk_spend = top_risk.agg(
-        F.coalesce(F.sum(F.col("total_spend").try_cast("decimal(28,4)")), F.lit(0)).cast("double")
+        F.coalesce(exact_total("total_spend"), F.lit(0.0))
     ).scalar()
     return visits.sparkSession.range(1).select(
         revenue.alias("total_revenue"),
@@ -176,13 +176,11 @@ def risk_by_value_tier(segments_scored: DataFrame) -> DataFrame:
         .groupBy("ltv_tier", "risk_tier")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.sum(F.col("total_spend").try_cast("decimal(28,4)")).cast("double").alias("spend"),
+            exact_total("total_spend").alias("spend"),
         )
     )
-    # Nine grid cells: safe to broadcast.
     return (
-        F.broadcast(grid)
-        .join(cells, ["ltv_tier", "risk_tier"], "left")
+        grid.join(cells, ["ltv_tier", "risk_tier"], "left")
         .orderBy("_ord")
         .select(
             "ltv_tier",
@@ -209,6 +207,65 @@ def customer_360(segments: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def _last_two_runs(scores: DataFrame) -> DataFrame:
+    """One ``churn_probability`` per customer and run of the last two scoring days.
+
+    Of several scores of a run the one stored last counts; failed scores (null) never do.
+    """
+    later = scores.agg(F.max("scored_on")).scalar()
+    earlier = scores.where(F.col("scored_on") < later).agg(F.max("scored_on")).scalar()
+    run = F.when(F.col("scored_on") == later, "later").when(F.col("scored_on") == earlier, "earlier")
+    return (
+        scores.where(F.col("churn_probability").isNotNull())
+        .withColumn("run", run)
+        .where(F.col("run").isNotNull())
+        .groupBy("Customer_ID", "run")
+        .agg(F.max_by("churn_probability", "score_id").alias("churn_probability"))
+    )
+
+
+def score_drift(scores: DataFrame, segments: DataFrame, **kw) -> DataFrame:
+    """How the churn probabilities of each value tier moved between the last two scoring runs.
+
+    One row per value tier and risk tier with both runs' customers and their shares of the
+    value tier.  ``max_gap`` is the largest distance between the two runs' cumulative
+    distributions in the value tier.
+    """
+    tiered = _last_two_runs(scores).join(segments.select("Customer_ID", "ltv_tier"), "Customer_ID")
+    runs = ("earlier", "later")
+    # One row per value tier and distinct probability serves both the bands and the distributions.
+    counts = materialize(
+        tiered.groupBy("ltv_tier", "churn_probability").agg(*[F.count_if(F.col("run") == r).alias(r) for r in runs])
+    )
+    ranked = counts
+    for r in runs:
+        ranked = prefix_sums(ranked, ["ltv_tier", "churn_probability"], weight=r, out=f"{r}_before", **kw)
+    sizes = ranked.groupBy("ltv_tier").agg(
+        *[F.sum(r).alias(f"{r}_all") for r in runs], *[F.min(f"{r}_before").alias(f"{r}_start") for r in runs]
+    )
+    upto = [F.try_divide(F.col(f"{r}_before") - F.col(f"{r}_start") + F.col(r), F.col(f"{r}_all")) for r in runs]
+    gaps = ranked.join(sizes, "ltv_tier").groupBy("ltv_tier").agg(F.max(F.abs(upto[0] - upto[1])).alias("max_gap"))
+    bands = counts.groupBy("ltv_tier", risk_tier("churn_probability").alias("risk_tier")).agg(
+        *[F.sum(r).alias(f"{r}_customers") for r in runs]
+    )
+    grid = scores.sparkSession.createDataFrame(
+        [(v, r) for v in VALUE_TIERS for r in RISK_TIERS], "ltv_tier string, risk_tier string"
+    )
+    customers = {r: F.coalesce(F.col(f"{r}_customers"), F.lit(0)).cast("long") for r in runs}
+    return (
+        grid.join(bands, ["ltv_tier", "risk_tier"], "left")
+        .join(sizes, "ltv_tier", "left")
+        .join(gaps, "ltv_tier", "left")
+        .select(
+            "ltv_tier",
+            "risk_tier",
+            *[customers[r].alias(f"{r}_customers") for r in runs],
+            *[F.try_divide(customers[r], F.col(f"{r}_all")).alias(f"{r}_share") for r in runs],
+            "max_gap",
+        )
+    )
+
+
 def approx_monthly_customers(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact visits and HyperLogLog++ distinct customers per month (rsd ~1%)."""
     return (

@@ -6,9 +6,10 @@ Ranks and quantiles use the exact distributed order helpers of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.sums import exact_total
 from ..schema import VALUE_TIERS
 from ..session import materialize
 from .ordering import average_percentile_rank, interpolated_quantiles, prefix_sums
@@ -24,6 +25,27 @@ def percentile_ranks(features: DataFrame, **kw) -> DataFrame:
     return average_percentile_rank(ranked, "total_visits", "visits_rank", **kw)
 
 
+def approx_percentile_ranks(features: DataFrame, points: int = 500) -> DataFrame:
+    """Adds ``spend_rank`` and ``visits_rank`` like :func:`percentile_ranks`, without a sort.
+
+    One pass keeps a bounded quantile sketch of each column; a value's rank is the share of
+    evenly spaced quantiles below it plus half the share equal to it, right to about
+    1 / ``points``.
+    """
+    steps = [(i + 0.5) / points for i in range(points)]
+    columns = {"spend_rank": "total_spend", "visits_rank": "total_visits"}
+    # One row with two short arrays is attached to every customer.
+    sketch = features.agg(*[F.percentile_approx(c, steps, 20 * points).alias(f"_{c}") for c in columns.values()])
+
+    def rank(value: str) -> Column:
+        below = F.size(F.filter(f"_{value}", lambda q: q < F.col(value)))
+        equal = F.size(F.filter(f"_{value}", lambda q: q == F.col(value)))
+        return F.when(F.col(value).isNotNull(), (below + equal / 2) / points)
+
+    ranked = features.crossJoin(sketch).withColumns({name: rank(value) for name, value in columns.items()})
+    return ranked.drop(*[f"_{c}" for c in columns.values()])
+
+
 def ltv_score(
     ranked: DataFrame, spend_weight: float = SPEND_WEIGHT, visit_weight: float = VISIT_WEIGHT
 ) -> DataFrame:
@@ -76,11 +98,10 @@ def top_revenue_share(segments: DataFrame, fraction: float = 0.2, **kw) -> DataF
         out="_pos",
         **kw,
     )
-    spend = F.col("total_spend").try_cast("decimal(28,4)")
     k = segments.agg(F.floor(F.count(F.lit(1)) * F.lit(float(fraction))).cast("long")).scalar()
     sums = positioned.agg(
-        F.coalesce(F.sum(F.when(F.col("_pos") < k, spend)), F.lit(0)).cast("double").alias("top_spend"),
-        F.coalesce(F.sum(spend), F.lit(0)).cast("double").alias("total_spend"),
+        F.coalesce(exact_total(F.when(F.col("_pos") < k, F.col("total_spend"))), F.lit(0.0)).alias("top_spend"),
+        F.coalesce(exact_total("total_spend"), F.lit(0.0)).alias("total_spend"),
     )
     return sums.select(
         k.alias("top_customers"),
@@ -102,8 +123,7 @@ def labelled_counts(
     counts = df.where(F.col(label_col).isNotNull()).groupBy(label_col).agg(
         F.count(F.lit(1)).alias(out), *[agg.alias(name) for name, agg in extra.items()]
     )
-    # The grid has a handful of rows; the counts are one row per label.
-    joined = F.broadcast(grid).join(counts, label_col, "left")
+    joined = grid.join(counts, label_col, "left")
     return joined.orderBy("_ord").select(
         label_col,
         F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out),
@@ -123,7 +143,8 @@ def _round_half_even(c, places: int):
 
 def segment_summary(segments: DataFrame) -> DataFrame:
     """Per present tier: customers, mean of per-customer mean cost, revenue, mean
-    visits (each rounded to 2 places, halves to even) and revenue share in % (1 place).
+    visits (each rounded to 2 places, halves to even) and revenue share in % (1 place;
+    null when nobody spent anything).
 
     The share divides by the sum over the (at most three) tier rows, a window over
     the already-aggregated result.
@@ -131,13 +152,11 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     per_tier = segments.groupBy("ltv_tier").agg(
         F.count(F.lit(1)).alias("customer_count"),
         _round_half_even(F.avg("avg_service_cost"), 2).alias("avg_spend"),
-        _round_half_even(F.sum(F.col("total_spend").try_cast("decimal(28,4)")).cast("double"), 2).alias(
-            "total_revenue"
-        ),
+        _round_half_even(exact_total("total_spend"), 2).alias("total_revenue"),
         _round_half_even(F.avg("total_visits"), 2).alias("avg_visits"),
     )
     all_tiers = Window.partitionBy(F.lit(0))
-    share = F.col("total_revenue") / F.sum("total_revenue").over(all_tiers) * F.lit(100.0)
+    share = F.try_divide("total_revenue", F.sum("total_revenue").over(all_tiers)) * F.lit(100.0)
     return per_tier.withColumn("revenue_share_pct", _round_half_even(share, 1)).orderBy("ltv_tier")
 
 

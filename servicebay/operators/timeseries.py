@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .ordering import order_statistics, prefix_sums
 
 TYPE = "Service_Type"
@@ -34,8 +35,10 @@ def fill_calendar_gaps(
 
     The grid is generated per type by ``explode(sequence(first, last))`` with the
     bounds as a scalar subquery, then merged with the counts by a sum over
-    (day, type): one aggregation instead of a join.
+    (day, type): one aggregation instead of a join.  The daily counts, which are
+    small, are stored first: bounds, types and counts all read them.
     """
+    daily = materialize(daily)
     bounds = daily.agg(F.struct(F.min("Date").alias("lo"), F.max("Date").alias("hi"))).scalar()
     lo = F.lit(start).cast("date") if isinstance(start, str) else (start if start is not None else bounds["lo"])
     hi = F.lit(end).cast("date") if isinstance(end, str) else (end if end is not None else bounds["hi"])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators.customers import churn_rate as churn_rate_of
 from ..operators.customers import customer_features, customer_profile as profile_of
-from ..operators.customers import date_bounds, tenure_recency as tenure_recency_of
 from ..operators.segments import (
+    approx_percentile_ranks,
     approx_tier_edges,
     assign_tiers,
     ltv_score,
@@ -23,7 +23,7 @@ from ..operators.splits import stratified_split
 from ..schema import CHURN_FEATURES, CUSTOMER_FEATURE_SCHEMA, SEGMENT_SCHEMA
 from ..session import materialize, stage_path
 from ..sources.stage import read_stage_table, write_stage_table
-from .inputs import PROFILE_COLUMNS, cleaned_visits, features_table, segments_table
+from .inputs import PROFILE_COLUMNS, churn_table, cleaned_visits, features_table, segments_table
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +31,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenure_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    visits = cleaned_visits(spark, data_dir, PROFILE_COLUMNS)
-    return tenure_recency_of(profile_of(visits), date_bounds(visits)).select(
-        "Customer_ID", "tenure_days", "days_since_last_visit"
-    )
+    return churn_table(spark, data_dir).select("Customer_ID", "tenure_days", "days_since_last_visit")
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS)).select("Customer_ID", "days_since_last_visit", "churned")
+    return churn_table(spark, data_dir).select("Customer_ID", "days_since_last_visit", "churned")
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +46,7 @@ def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn_rate_of(customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS)))
+    return churn_rate_of(churn_table(spark, data_dir))
 
 
 def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +57,7 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stratified_split(features_table(spark, data_dir).select("Customer_ID", "churned"), "churned")
+    return stratified_split(materialize(churn_table(spark, data_dir).select("Customer_ID", "churned")), "churned")
 
 
 def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +74,8 @@ def ltv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ltv_tier_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = ltv_score(percentile_ranks_of(features_table(spark, data_dir)))
-    return approx_tier_edges(scored)
+    """The tier edges from sketches alone: neither ranks nor edges need a sort."""
+    return approx_tier_edges(ltv_score(approx_percentile_ranks(features_table(spark, data_dir))))
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,17 @@
 State lives in the stage folder of the input data:
 
 * ``kept/batch=<n>`` – parsed, key-filtered (not yet imputed) lines of batch n;
-* ``loaded/batch=<n>`` – the file ids of batch n, written only after its lines,
-  so a batch counts as loaded exactly when this marker exists;
-* ``cleaned/upto=<n>`` – the imputed cleaned-visits table over batches 0..n-1,
-  written after batch n-1; the version matching the loaded batches is current.
-
-Uploads are taken in arrival order (ties by file id).  Batch n always holds the
-same files, because the order is total and loaded files are excluded by an
-anti-join on the markers; a batch cut short by a stop is rewritten whole on
-restart, so no file is loaded twice and none is skipped.  Medians are recomputed
-over all kept lines after each batch, so the cleaned table always equals a full
-clean of what has landed.
+* ``loaded/batch=<n>`` – the uploads of batch n with the number of their lines, written
+  only after the lines, so a batch counts as loaded exactly when this marker exists;
+* ``cleaned/<0 or 1>`` – the imputed cleaned-visits table after the last batch and the one
+  before, in turn; ``current`` names the number of batches the newest holds.
+
+Uploads are taken in arrival order (ties by file id).  An upload is pending when it was
+never loaded or when more of its lines have landed since; it is then loaded whole, and the
+lines of its latest batch replace the earlier ones.  A batch cut short by a stop is written
+again on restart, so no line counts twice and none is skipped.  Medians are recomputed
+over all kept lines after each batch, so the cleaned table always equals a full clean of
+what has landed.
 """
 
 from __future__ import annotations
@@ -40,8 +40,14 @@ def completed_batches(spark: SparkSession, root: str) -> int:
     return n
 
 
+def loaded_uploads(spark: SparkSession, root: str, batches: int) -> DataFrame:
+    """``file_id``, its latest ``batch`` and the ``loaded_lines`` of that batch."""
+    loaded = spark.read.parquet(f"{root}/loaded").where(F.col("batch") < batches)
+    return loaded.groupBy("file_id").agg(F.max("batch").alias("batch"), F.max_by("lines", "batch").alias("loaded_lines"))
+
+
 def load_next_batch(spark: SparkSession, data_dir: str, root: str, files_per_batch: int) -> bool:
-    """Loads the next batch of uploads; False when every landed file is loaded.
+    """Loads the next batch of uploads; False when every landed line is loaded.
 
     The batch is chosen by exact distributed positions in arrival order, written
     as the batch's pending file list, and only after its lines are stored is the
@@ -49,14 +55,15 @@ def load_next_batch(spark: SparkSession, data_dir: str, root: str, files_per_bat
     """
     n = completed_batches(spark, root)
     lines = visit_exports(spark, data_dir)
-    # One row per upload: the first arrival of its lines.
-    files = lines.groupBy("file_id").agg(F.min("received_at").alias("arrived"))
+    # One row per upload: the first arrival of its lines, and how many have landed.
+    files = lines.groupBy("file_id").agg(F.min("received_at").alias("arrived"), F.count(F.lit(1)).alias("lines"))
     if n > 0:
-        loaded = spark.read.parquet(*[_batch_dir(root, "loaded", i) for i in range(n)])
-        files = files.join(loaded, "file_id", "left_anti")
+        files = files.join(loaded_uploads(spark, root, n), "file_id", "left").where(
+            ~F.col("lines").eqNullSafe(F.col("loaded_lines"))
+        )
     positioned = prefix_sums(materialize(files), [("arrived", True), ("file_id", True)], out="_pos")
     pending = _batch_dir(root, "pending", n)
-    write_stage_table(positioned.where(F.col("_pos") < files_per_batch).select("file_id"), pending)
+    write_stage_table(positioned.where(F.col("_pos") < files_per_batch).select("file_id", "lines"), pending)
     chosen = spark.read.parquet(pending)
     if chosen.isEmpty():
         return False
@@ -65,17 +72,20 @@ def load_next_batch(spark: SparkSession, data_dir: str, root: str, files_per_bat
     return True
 
 
-def _cleaned_dir(root: str, n: int) -> str:
-    return f"{root}/cleaned/upto={n:06d}"
+def _cleaned_batches(spark: SparkSession, root: str) -> int:
+    """How many batches the newest finished cleaned table holds."""
+    current = f"{root}/current"
+    return spark.read.parquet(current).first()["batches"] if stage_table_exists(spark, current) else 0
 
 
-def refresh_cleaned(spark: SparkSession, root: str) -> DataFrame:
-    """Recomputes medians over all loaded batches and writes the cleaned table."""
+def refresh_cleaned(spark: SparkSession, root: str) -> None:
+    """Recomputes medians over all loaded lines and writes the cleaned table."""
     n = completed_batches(spark, root)
-    kept = spark.read.parquet(*[_batch_dir(root, "kept", i) for i in range(n)]).select(*CLEAN_VISIT_SCHEMA.names)
+    latest = loaded_uploads(spark, root, n).select("file_id", "batch")
+    kept = spark.read.parquet(f"{root}/kept").join(latest, ["file_id", "batch"]).select(*CLEAN_VISIT_SCHEMA.names)
     medians = collect_medians(numeric_medians(kept))
-    write_stage_table(impute_with(kept, medians), _cleaned_dir(root, n))
-    return read_stage_table(spark, _cleaned_dir(root, n), CLEAN_VISIT_SCHEMA)
+    write_stage_table(impute_with(kept, medians), f"{root}/cleaned/{n % 2}")
+    write_stage_table(spark.range(1).select(F.lit(n).alias("batches")), f"{root}/current")
 
 
 def incremental_clean_load(
@@ -100,9 +110,9 @@ def incremental_clean_load(
     n = completed_batches(spark, root)
     if n == 0:
         return spark.createDataFrame([], CLEAN_VISIT_SCHEMA)
-    if not stage_table_exists(spark, _cleaned_dir(root, n)):
-        return refresh_cleaned(spark, root)
-    return read_stage_table(spark, _cleaned_dir(root, n), CLEAN_VISIT_SCHEMA)
+    if _cleaned_batches(spark, root) != n:
+        refresh_cleaned(spark, root)
+    return read_stage_table(spark, f"{root}/cleaned/{n % 2}", CLEAN_VISIT_SCHEMA)
 
 
 def incremental_clean_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

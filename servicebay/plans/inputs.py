@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import clean_visits, collect_medians, impute_with, numeric_medians
-from ..operators.customers import customer_features
+from ..operators.customers import churn_label, customer_features, date_bounds, tenure_recency, visit_dates
 from ..operators.segments import segment_customers
 from ..operators.timeseries import demand_series
 from ..schema import KEY_COLUMNS, NUMERIC_COLUMNS
@@ -46,17 +46,25 @@ def workshops(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_visits(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Cleaned visit records, optionally only ``columns`` of them.
 
-    Parsing is the costly, per-cell part, so the parsed and key-filtered lines are
-    materialized once; the median pass and the imputed output both read that copy.
-    Naming the needed columns keeps the rest (free-text notes above all) out of
-    the scan, the parse and the stored copy; the keys and the six numeric columns
-    are always kept, since they decide which rows survive and what fills nulls.
+    Naming the needed columns keeps the rest (free-text notes above all) out of the
+    scan and the parse; the two keys are always kept, since they decide which rows
+    survive.  Only numeric columns have gaps to fill: when some are asked for, the
+    parsed lines are stored once, and the median pass and the output both read that
+    copy.  Without numeric columns there is neither a pass nor a copy.  All columns
+    together are not stored first: the medians come from a scan of the keys and the
+    numeric columns, and the rest is parsed only as the result is written.
     """
     lines = visit_exports(spark, data_dir)
     if columns is not None:
-        wanted = set(columns) | set(KEY_COLUMNS) | set(NUMERIC_COLUMNS)
+        wanted = set(columns) | set(KEY_COLUMNS)
         lines = lines.select(*[c for c in lines.columns if c in wanted])
-    kept = materialize(clean_visits(lines))
+    kept = clean_visits(lines)
+    if columns is None:
+        narrow = clean_visits(lines.select(*KEY_COLUMNS, *NUMERIC_COLUMNS))
+        return impute_with(kept, collect_medians(numeric_medians(narrow)))
+    if not set(kept.columns) & set(NUMERIC_COLUMNS):
+        return kept
+    kept = materialize(kept)
     return impute_with(kept, collect_medians(numeric_medians(kept)))
 
 
@@ -74,6 +82,14 @@ PROFILE_COLUMNS = [
     "Promo_Code_Used",
 ]
 DEMAND_COLUMNS = ["Date", "Service_Type"]
+RECENCY_COLUMNS = ["Customer_ID", "Date"]
+
+
+def churn_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure, recency and churn label per customer, from the two key columns alone."""
+    visits = cleaned_visits(spark, data_dir, RECENCY_COLUMNS)
+    bounds = date_bounds(visits)
+    return churn_label(tenure_recency(visit_dates(visits), bounds), bounds)
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +97,13 @@ def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS)))
 
 
+def segments_of(visits: DataFrame) -> DataFrame:
+    """Materialized customer segments (features, LTV score and tier) of cleaned visits."""
+    return materialize(segment_customers(materialize(customer_features(visits))))
+
+
 def segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Materialized customer segments (features, LTV score and tier)."""
-    return materialize(segment_customers(features_table(spark, data_dir)))
+    return segments_of(cleaned_visits(spark, data_dir, PROFILE_COLUMNS))
 
 
 def series_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,10 +53,24 @@ def _demand_path(spark: SparkSession, data_dir: str) -> str:
     return stage_path(spark, data_dir, "models/demand")
 
 
+# Models fitted by this application, by the place they were saved at.
+_FITTED: dict[tuple[str, str], object] = {}
+
+
+def _remember(spark: SparkSession, path: str, model):
+    _FITTED[spark.sparkContext.applicationId, path] = model
+    return model
+
+
+def _original(spark: SparkSession, path: str):
+    """The model saved at ``path`` as it was before saving, if this application fitted it."""
+    return _FITTED.get((spark.sparkContext.applicationId, path))
+
+
 def fit_demand_model(spark: SparkSession, data_dir: str, params: dict | None = None):
     """Fits on the training days and saves the model with its feature list."""
     rows, vocabulary = demand_inputs(spark, data_dir)
-    model = fit_regressor(rows.where(~F.col("is_test")), params)
+    model = _remember(spark, _demand_path(spark, data_dir), fit_regressor(rows.where(~F.col("is_test")), params))
     save_model(spark, model, "regression", feature_names(vocabulary), _demand_path(spark, data_dir), vocabulary)
     return model, rows, vocabulary
 
@@ -108,6 +122,24 @@ def actual_vs_predicted_rows(predictions: DataFrame, n: int = 60) -> DataFrame:
     )
 
 
+def demand_error_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error of the saved demand model per service type, beside the type's mean count."""
+    error = F.col("prediction") - F.col("Service_Count")
+    return _demand_predictions(spark, data_dir).groupBy("Service_Type").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg("Service_Count").alias("mean_count"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+    )
+
+
+def write_top_churn_risk(spark: SparkSession, data_dir: str, scored: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` riskiest customers of ``scored``, written as the top churn-risk table."""
+    path = stage_path(spark, data_dir, "top_churn_risk")
+    write_stage_table(top_churn_risk(scored, k), path)
+    return spark.read.parquet(path)
+
+
 def evaluate_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped hold-out error against the mean baselines; writes the metrics table
     and the first 60 hold-out rows for the forecast chart."""
@@ -156,7 +188,7 @@ def _churn_path(spark: SparkSession, data_dir: str) -> str:
 
 def fit_churn_model(spark: SparkSession, data_dir: str, params: dict | None = None):
     rows = churn_inputs(spark, data_dir)
-    model = fit_classifier(rows.where(~F.col("is_test")), params)
+    model = _remember(spark, _churn_path(spark, data_dir), fit_classifier(rows.where(~F.col("is_test")), params))
     save_model(spark, model, "classification", CHURN_FEATURES, _churn_path(spark, data_dir))
     return model, rows
 
@@ -258,9 +290,16 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves both models (replacing earlier copies), reloads them and counts rows
-    whose reloaded prediction differs from the in-memory model's."""
-    demand, drows, vocabulary = demand_model(spark, data_dir)
+    whose reloaded prediction differs from the fitted model's.
+
+    The originals are models that this application fitted, never reloaded copies, so a loss
+    on saving shows; they are fitted here when there are none.
+    """
     dpath = _demand_path(spark, data_dir)
+    if _original(spark, dpath) is None:
+        fit_demand_model(spark, data_dir)
+    _, drows, vocabulary = demand_model(spark, data_dir)
+    demand = _original(spark, dpath)
     save_model(spark, demand, "regression", feature_names(vocabulary), dpath, vocabulary)
     demand_back, _, dfeatures, _ = load_model(spark, dpath)
     dtest = drows.where(F.col("is_test"))
@@ -270,8 +309,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows_compared"), F.count_if(~F.col("a").eqNullSafe(F.col("b"))).alias("mismatches")
     )
 
-    churn, crows = churn_model(spark, data_dir)
     cpath = _churn_path(spark, data_dir)
+    if _original(spark, cpath) is None:
+        fit_churn_model(spark, data_dir)
+    _, crows = churn_model(spark, data_dir)
+    churn = _original(spark, cpath)
     save_model(spark, churn, "classification", CHURN_FEATURES, cpath)
     churn_back, _, cfeatures, _ = load_model(spark, cpath)
     c1 = predict_probability(churn, crows).select("Customer_ID", F.col("churn_probability").alias("a"))

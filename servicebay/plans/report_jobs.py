@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import reports
 from ..operators.cleaning import clean_visits
 from ..schema import NUMERIC_COLUMNS
-from .inputs import cleaned_visits, segments_table, visit_exports
+from ..sources.exports import table_path
+from .inputs import PROFILE_COLUMNS, cleaned_visits, segments_of, segments_table, visit_exports
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +37,20 @@ def service_type_history(spark: SparkSession, data_dir: str, service_type: str =
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.kpi_snapshot(cleaned_visits(spark, data_dir, ["Return_Visit"]), segments_table(spark, data_dir))
+    visits = cleaned_visits(spark, data_dir, PROFILE_COLUMNS)
+    return reports.kpi_snapshot(visits, segments_of(visits))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_monthly_customers(cleaned_visits(spark, data_dir, ["Date", "Customer_ID"]))
 
 
+def churn_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement of the stored churn scores between the last two runs, per value tier."""
+    scores = spark.read.parquet(table_path(data_dir, "churn_scores"))
+    return reports.score_drift(scores, segments_table(spark, data_dir))
+
+
 def approx_cost_medians(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate medians of the six numeric columns over kept lines, in one pass.
 

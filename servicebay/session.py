@@ -24,10 +24,26 @@ def _join(root: str, *parts: str) -> str:
     return posixpath.join(root.rstrip("/"), *parts)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _is_local(spark: SparkSession, path: str) -> bool:
+    return _file_system(spark, path)[0].getUri().getScheme() == "file"
+
+
 def stage_root(spark: SparkSession) -> str:
     root = spark.conf.get(STAGE_DIR_CONF, None)
     if not root:
-        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "servicebay")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and _is_local(spark, warehouse):
+            raise ValueError(
+                f"{warehouse} is a folder of one machine, which other machines of the cluster cannot read: "
+                f"set {STAGE_DIR_CONF} to a shared one"
+            )
+        root = _join(warehouse, "servicebay")
     return root
 
 
@@ -61,9 +77,12 @@ def materialize(df: DataFrame) -> DataFrame:
     model fits) so that each pass reads stored rows instead of recomputing the
     plan; the lineage is cut, so a lost executor costs a re-read, not a
     recomputation.  Unlike ``DataFrame.checkpoint`` this computes the plan once and
-    keeps a columnar copy that later scans can prune and filter.
+    keeps a columnar copy that later scans can prune and filter.  The table is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = _join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    files, table = _file_system(spark, path)
+    files.deleteOnExit(table)
     return spark.read.parquet(path)

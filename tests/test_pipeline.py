@@ -28,7 +28,7 @@ def test_pipeline_resumes_then_reruns(spark, small_dir):
     assert outputs["customer_segments"] == outputs["customer_features"]
     assert outputs["tier_summary"] <= 3
     root3, third = pipeline.run_pipeline(spark, small_dir, stop_after="clean", demand_params=FAST, churn_params=FAST)
-    assert root3 != root and third == ["clean"]
+    assert root3 == root and third == ["clean"]
 
 
 def test_incremental_load_survives_stops(spark, small_dir, tmp_path):
@@ -39,7 +39,7 @@ def test_incremental_load_survives_stops(spark, small_dir, tmp_path):
     assert completed_batches(spark, root) == 1
     final = incremental_clean_load(spark, small_dir, files_per_batch=per_batch, state_dir=root)
     assert completed_batches(spark, root) == -(-files // per_batch)
-    loaded = spark.read.parquet(f"{root}/loaded/*").groupBy("file_id").count()
+    loaded = spark.read.parquet(f"{root}/loaded").groupBy("file_id").count()
     assert loaded.where(F.col("count") > 1).count() == 0 and loaded.count() == files
     _, expected = duckdb_rows(CLEANED_VISITS_SQL, small_dir)
     assert compare_rows(final.collect(), expected) == []
