@@ -8,10 +8,12 @@ lineage.  Scoring is a JVM-side ``transform``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, materialize
@@ -96,44 +98,51 @@ def clipped(c: Column) -> Column:
     return F.greatest(c, F.lit(0.0))
 
 
-def forecast_ahead(model, vocabulary: list[str], series: DataFrame, horizon: int = 7) -> DataFrame:
-    """Recursive day-ahead forecast for each type over ``horizon`` days after the span.
+def _counts_by_day(series: DataFrame) -> DataFrame:
+    """Actual counts per type and day, the span's first day included.
 
-    History starts from the last 7 actual days of each type, the span's first day
-    included, which the series only holds as the lag of its second; each day's floored
-    forecast becomes history for the next.  The working table has
-    (types x 7) rows, and each step is materialized so the plan stays one step deep.
+    The series itself holds that day only as the lag of its second one.
     """
-    last_day = series.agg(F.max("Date")).scalar()
     first_day = series.agg(F.min("Date")).scalar()
-    actual = series.select("Date", "Service_Type", F.col("Service_Count").cast("double").alias("count"))
     before = series.where(F.col("Date") == first_day).select(
         F.date_sub("Date", 1).alias("Date"), "Service_Type", F.col("lag_1").alias("count")
     )
-    history = materialize(actual.unionByName(before).where(F.col("Date") > F.date_sub(last_day, 7)))
-    types = series.select("Service_Type").distinct()
+    return series.select("Date", "Service_Type", F.col("Service_Count").cast("double").alias("count")).unionByName(before)
+
+
+def forecast_from(model, vocabulary: list[str], series: DataFrame, origins: Column, horizon: int = 7) -> DataFrame:
+    """Recursive day-ahead forecasts for the ``horizon`` days after every origin.
+
+    ``origins`` is a condition on ``Date`` that picks the days to forecast from.  Each row of
+    the working table is a type at an origin with its last seven counts; a floored forecast
+    takes the place of the oldest of them for the next day.  Each day is stored, so the plan
+    stays one step deep.
+    """
+    last_week = Window.partitionBy("Service_Type").orderBy("Date").rowsBetween(-6, 0)
+    state = (
+        _counts_by_day(series)
+        .withColumn("week", F.collect_list("count").over(last_week))
+        .where(origins)
+        .select(F.col("Date").alias("origin"), "Service_Type", "week")
+    )
     outputs = []
     for h in range(1, horizon + 1):
-        target = F.date_add(last_day, h)
-        window = history.where(F.col("Date") >= F.date_sub(target, 7))
-        feats = window.groupBy("Service_Type").agg(
-            F.sum(F.when(F.col("Date") == F.date_sub(target, 1), F.col("count"))).alias("lag_1"),
-            F.avg("count").alias("rolling_7"),
-        )
-        rows = calendar_features(types.join(feats, "Service_Type", "left").withColumn("Date", target))
+        rows = calendar_features(state.withColumn("Date", F.date_add("origin", h)))
         base = [F.col(c).cast("double") for c in ("day_of_week", "day_of_month", "month", "is_weekend")]
-        base += [F.coalesce(F.col("lag_1"), F.lit(0.0)), F.coalesce(F.col("rolling_7"), F.lit(0.0))]
+        mean = F.aggregate("week", F.lit(0.0), lambda total, count: total + count) / F.size("week")
+        base += [F.element_at("week", -1), mean]
         indicators = [(F.col("Service_Type") == F.lit(t)).cast("double") for t in vocabulary]
-        x = rows.select("Date", "Service_Type", F.array(*base, *indicators).alias("features"))
-        pred = predict_regression(model, x).select(
-            "Date", "Service_Type", F.lit(h).alias("horizon"), clipped(F.col("raw_prediction")).alias("prediction")
+        x = rows.select("origin", "week", "Date", "Service_Type", F.array(*base, *indicators).alias("features"))
+        step = materialize(
+            predict_regression(model, x).withColumn("prediction", clipped(F.col("raw_prediction"))).drop("features")
         )
-        pred = materialize(pred)
-        outputs.append(pred)
-        history = materialize(
-            history.unionByName(pred.select("Date", "Service_Type", F.col("prediction").alias("count")))
-        )
-    result = outputs[0]
-    for o in outputs[1:]:
-        result = result.unionByName(o)
-    return result
+        outputs.append(step.select("origin", "Date", "Service_Type", F.lit(h).alias("horizon"), "prediction"))
+        longer = F.concat("week", F.array("prediction"))
+        state = step.select("origin", "Service_Type", F.slice(longer, -F.least(F.size(longer), F.lit(7)), 7).alias("week"))
+    return reduce(DataFrame.unionByName, outputs)
+
+
+def forecast_ahead(model, vocabulary: list[str], series: DataFrame, horizon: int = 7) -> DataFrame:
+    """Forecast of each type's counts over ``horizon`` days after the span."""
+    last_day = series.agg(F.max("Date")).scalar()
+    return forecast_from(model, vocabulary, series, F.col("Date") == last_day, horizon).drop("origin")

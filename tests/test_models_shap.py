@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from servicebay.operators.models import fit_classifier, fit_regressor, predict_probability, predict_regression
@@ -124,6 +126,31 @@ def test_demand_model_learns_weekday_signal(spark):
     assert pred[1.0] > pred[0.0] + 2
 
 
+class _OneMore:
+    """Stands in for a fitted model: predicts yesterday's count plus one."""
+
+    def copy(self):
+        return self
+
+    setFeaturesCol = setPredictionCol = lambda self, name: self
+
+    def transform(self, df):
+        return df.withColumn("_pred", vector_to_array("_vec")[4] + 1)
+
+
+def test_forecasts_feed_the_next_day(spark):
+    from servicebay.operators.models import forecast_ahead, forecast_from
+
+    days = [dt.date(2024, 1, d) for d in (2, 3, 4)]
+    rows = [(day, kind, first + i, float(first + i - 1)) for kind, first in (("a", 5), ("b", 0)) for i, day in enumerate(days)]
+    series = spark.createDataFrame(rows, "Date date, Service_Type string, Service_Count long, lag_1 double")
+    ahead = {(r["Service_Type"], r["horizon"]): r["prediction"] for r in forecast_ahead(_OneMore(), ["a", "b"], series, 3).collect()}
+    assert ahead == {("a", 1): 8, ("a", 2): 9, ("a", 3): 10, ("b", 1): 3, ("b", 2): 4, ("b", 3): 5}
+    # The span's first day, the 1st, is an origin too; its count is the lag of the 2nd.
+    found = forecast_from(_OneMore(), ["a", "b"], series, F.col("Date") == dt.date(2024, 1, 1), 2).collect()
+    assert {(r["Service_Type"], r["Date"].day, r["prediction"]) for r in found} == {("a", 2, 5), ("a", 3, 6), ("b", 2, 0), ("b", 3, 1)}
+
+
 def test_recursive_forecast_shape(spark, small_dir):
     from servicebay.operators.models import forecast_ahead
     from servicebay.plans.model_jobs import demand_inputs

@@ -140,3 +140,32 @@ def test_intermediate_tables_end_with_the_application(tmp_path):
     done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300, cwd=os.getcwd())
     assert "rows 3" in done.stdout
     assert [name for _, _, names in os.walk(tmp_path) for name in names if name.endswith(".parquet")] == []
+
+
+def test_churn_backtest_rows_look_back_and_ahead(spark):
+    from servicebay.plans.backtest_jobs import churn_rows_at
+
+    cut = F.lit(dt.datetime(2024, 1, 3)).cast("timestamp_ntz")
+    rows = churn_rows_at(nine_visits(spark), cut, F.lit(5)).collect()
+    # Visits by the 3rd: A twice, B, C and E once; by the 8th B and E have come back, A only on the 9th.
+    assert {r["Customer_ID"]: (r["features"][0], r["churned"]) for r in rows} == {
+        "A": (2.0, 1),
+        "B": (1.0, 0),
+        "C": (1.0, 1),
+        "E": (1.0, 0),
+    }
+
+
+def test_score_drift_between_the_last_two_runs(spark):
+    from servicebay.operators.reports import score_drift
+
+    days = [dt.date(2024, m, 1) for m in (1, 2, 3)]
+    scores = [(1, days[0], "A", 0.9), (2, days[1], "A", 0.1), (3, days[1], "B", 0.2), (4, days[1], "B", 0.5)]
+    scores += [(5, days[2], "A", 0.8), (6, days[2], "B", 0.5), (7, days[2], "B", None), (8, days[2], "X", 0.5)]
+    table = spark.createDataFrame(scores, "score_id long, scored_on date, Customer_ID string, churn_probability double")
+    segments = spark.createDataFrame([("A", "Low value"), ("B", "Low value")], "Customer_ID string, ltv_tier string")
+    got = {(r["ltv_tier"], r["risk_tier"]): tuple(r)[2:] for r in score_drift(table, segments).collect()}
+    assert len(got) == 9
+    assert got["Low value", "Low risk"] == (1, 0, 0.5, 0.0, 0.5)
+    assert got["Low value", "High risk"] == (0, 1, 0.0, 0.5, 0.5)
+    assert got["High value", "Low risk"] == (0, 0, None, None, None)
