@@ -20,6 +20,7 @@ are all written, next to each other; an empty table gives an empty store; other
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -29,13 +30,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from .texts import WORD, text_or_empty
 
 SEGMENT_TOKENS = 1 << 18
 RANK_BITS = 512
 #: Words whose ids a task remembers before it starts afresh.
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 _SEGMENT = (
     "part int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -85,36 +88,76 @@ def token_at(levels: list[bytes], marks: list[bytes], ranks: list[bytes], place:
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: bytes):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True  # in a document, the strings of special tokens are text
     return tokenizer
 
 
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space and never join across it."""
+    """Encodes texts word by word, for tokenizers that drop white space and never join across it.
+
+    Ids of words are remembered.  Most new words are a known word with another case or other marks after
+    it.  If the tokenizer folds case and splits such marks off, which a few probes show, only
+    the letters are encoded, by the library's model; all other words go through the whole tokenizer.
+    """
+
+    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
+    _PROBES = ["The", "the.", "Übergröße,", "ÉLÉMENTS", "ñandú", "a", "Q.!", "zzxqjk$$$,"]
 
     def __init__(self, definition: bytes):
         self._tokenizer = _tokenizer(definition)
         self._known: dict[str, bytes] = {}
+        self._letters: dict[str, bytes] = {}
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {c: spell(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        self._marks: dict[str, bytes] = {"": b""}
+        self._splits = [self._plain(w) for w in self._PROBES] == self._whole(self._PROBES)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         # str.split also takes the four ASCII separators for white space, which tokenizers keep.
         words = [re.findall(WORD, t) if re.search("[\x1c-\x1f]", t) else t.split() for t in texts]
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        self._learn(list({w for row in words for w in row if w not in self._known}))
+        for memory in (self._known, self._letters, self._marks):
+            if len(memory) > _REMEMBERED:
+                memory.clear()
+        self._marks[""] = b""
+        self._learn({w for row in words for w in row if w not in self._known})
         return [np.frombuffer(b"".join(map(self._known.__getitem__, row)), "<u4") for row in words]
 
-    def _learn(self, words: list[str], together: int = 256) -> None:
+    def _learn(self, words: set[str]) -> None:
+        others = []
+        for word in words:
+            ids = self._plain(word) if self._splits else None
+            if ids is None:
+                others.append(word)
+            else:
+                self._known[word] = ids
+        self._known.update(zip(others, self._whole(others)))
+
+    def _plain(self, word: str) -> bytes | None:
+        """Ids of letters and the marks after them; None for any other word."""
+        found = self._PLAIN.fullmatch(word)
+        if not found:
+            return None
+        letters = found[1].lower()
+        ids = self._letters.get(letters)
+        if ids is None:
+            tokens = self._tokenizer.model.tokenize(letters.translate(self._spelling))
+            ids = self._letters[letters] = array("I", [t.id for t in tokens]).tobytes()
+        marks = self._marks.get(found[2])
+        if marks is None:
+            marks = self._marks[found[2]] = self._whole([found[2]])[0]
+        return ids + marks
+
+    def _whole(self, words: list[str], together: int = 256) -> list[bytes]:
         groups = [words[i : i + together] for i in range(0, len(words), together)]
+        encoded = []
         for group, found in zip(
             groups, self._tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
         ):
             ids = np.array(found.ids, "<u4")
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(group) + 1))
-            self._known.update((w, ids[a:b].tobytes()) for w, a, b in zip(group, ends, ends[1:]))
+            encoded += [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+        return encoded
 
 
 def _write_segments(definition: bytes, end_id: int):
