@@ -125,7 +125,7 @@ def rule_votes(signals: str) -> dict[str, Column]:
             (s["n_lines"] > 2) & (s["n_dup_lines"] * 10 > s["n_lines"] * 4), (s["n_lines"] > 2) & (s["n_dup_lines"] == 0)
         ),
         "stutters": _vote(s["n_stutters"] * 10 > s["n_words"], s["n_stutters"] * 50 <= s["n_words"]),
-        "capitals": _vote(s["n_capitals"] * 10 > s["n_letters_digits"] * 4, s["n_capitals"] * 10 <= s["n_letters_digits"]),
+        "capitals": _vote(s["n_capitals"] * 10 > s["n_letters_digits"] * 4, s["n_capitals"] * 5 <= s["n_letters_digits"]),
         "letters_digits": _vote(s["n_letters_digits"] * 100 < s["word_chars"] * 90, s["n_letters_digits"] * 100 >= s["word_chars"] * 94),
     }
 
