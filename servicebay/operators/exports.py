@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_header
@@ -75,19 +75,25 @@ def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def workshop_consistency(visits: DataFrame, files: DataFrame, workshops: DataFrame) -> DataFrame:
     """Per branch: cleaned visit lines, location text naming another branch, and
-    visits dated before opening or after closing."""
-    tagged = visits.select("file_id", "Workshop_Location", F.to_date("Date").alias("_day")).join(
-        files.select("file_id", "workshop_code"), "file_id"
+    visits dated before opening or after closing.
+
+    Lines are counted per upload, location text and day before they meet the upload log.
+    """
+    counts = visits.groupBy("file_id", "Workshop_Location", F.to_date("Date").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    tagged = counts.join(files.select("file_id", "workshop_code"), "file_id")
     # Twelve branches, fixed: safe to broadcast.
     joined = tagged.join(F.broadcast(workshops), "workshop_code")
+
+    def lines(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")))
+
     per_branch = joined.groupBy("workshop_code").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(
-            F.col("Workshop_Location").isNotNull() & (F.col("Workshop_Location") != F.lower(F.col("location_name")))
-        ).alias("location_mismatches"),
-        F.count_if(F.col("_day") < F.col("opened_on")).alias("before_opening"),
-        F.count_if(F.col("closed_on").isNotNull() & (F.col("_day") > F.col("closed_on"))).alias("after_closing"),
+        F.sum("_n").alias("lines"),
+        lines(F.col("Workshop_Location") != F.lower("location_name")).alias("location_mismatches"),
+        lines(F.col("_day") < F.col("opened_on")).alias("before_opening"),
+        lines(F.col("_day") > F.col("closed_on")).alias("after_closing"),
     )
     return (
         workshops.select("workshop_code")
