@@ -35,14 +35,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shards import COUNTS, TOTALS, SpanHashes, add_up, bucket_slices, count_rows, expand, own_totals, squeeze
+from .shards import COUNTS, TOTALS, SpanHashes, add_up, bucket_slices, count_rows, expand, mixed, own_totals, squeeze
 from .texts import text_or_empty
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 20
-SHARD_BYTES = 12_000_000
-#: Bytes of passages whose transforms are merged at a time; passages of one anchor stay together.
-MERGE_BYTES = 2_000_000
+SHARD_BYTES = 8_000_000
+#: Buckets per shard in which passages meet; many small ones fill all tasks evenly.
+BUCKETS_PER_SHARD = 4
+#: Bytes of passages whose transforms are merged at a time, so that they fit a processor's cache;
+#: passages of one anchor stay together.
+MERGE_BYTES = 100_000
 #: UTF-8 never uses this byte; it stands for byte 0, which ends a passage in the transforms.
 _ZERO = 0xF8
 _NO_ID = 2**63 - 1
@@ -59,7 +62,7 @@ class Passages:
     end: np.ndarray  # one after the last window's begin
     anchor: np.ndarray
     row: np.ndarray
-    hashes: SpanHashes
+    hashes: SpanHashes | None
 
     def keys(self, chosen: np.ndarray) -> np.ndarray:
         return self.hashes.of(self.begin[chosen], self.end[chosen] + MIN_BYTES - 1)
@@ -102,7 +105,8 @@ def _cut(data: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> Passages:
     end = np.append(begin[1:], len(low))
     kept = inside[begin]
     begin, end = begin[kept], end[kept]
-    return Passages(data, ends, ids, begin, end, low[begin], np.searchsorted(ends, begin, "right"), hashes)
+    # The smallest of many hashes is small; mixed again, anchors fill all buckets evenly.
+    return Passages(data, ends, ids, begin, end, mixed(low[begin]), np.searchsorted(ends, begin, "right"), hashes)
 
 
 def _list_anchors(buckets: int):
@@ -127,18 +131,23 @@ def _share_passages(buckets: int):
     """The distinct passages of a shard whose anchors several documents have."""
 
     def share(shard: pa.Table, slices: pa.Table) -> pa.Table:
-        anchors = np.unique(np.concatenate([np.empty(0, np.uint64), *(p.anchor for p in _passages(shard))]))
-        shared = anchors[own_totals(slices) > 1]
+        parts = list(_passages(shard))
+        keys = [part.keys(np.arange(len(part.begin))) for part in parts]
+        for part in parts:
+            part.hashes = None  # several times the size of the texts, and no longer needed
+        place = np.unique(np.concatenate([part.anchor for part in parts]), return_inverse=True)[1]
+        shared = np.split((own_totals(slices) > 1)[place], np.cumsum([len(k) for k in keys])[:-1])
         found: list[tuple] = []
-        for part in _passages(shard):
-            place = np.minimum(np.searchsorted(shared, part.anchor), max(len(shared) - 1, 0))
-            chosen = np.flatnonzero(shared[place] == part.anchor) if len(shared) else place[:0]
-            keys, first = np.unique(part.keys(chosen), return_index=True)
-            smallest = np.full(len(keys), _NO_ID)
-            np.minimum.at(smallest, np.searchsorted(keys, part.keys(chosen)), part.ids[part.row[chosen]])
-            sample = chosen[first]
-            texts = [part.data[b : e + MIN_BYTES - 1].tobytes() for b, e in zip(part.begin[sample], part.end[sample])]
-            found.append((keys, part.anchor[sample], smallest, np.array(texts, object)))
+        for part, all_keys, is_shared in zip(parts, keys, shared):
+            chosen = np.flatnonzero(is_shared)
+            own, first = np.unique(all_keys[chosen], return_index=True)
+            smallest = np.full(len(own), _NO_ID)
+            np.minimum.at(smallest, np.searchsorted(own, all_keys[chosen]), part.ids[part.row[chosen]])
+            sample, data = chosen[first], part.data.tobytes()
+            ends = (part.end[sample] + MIN_BYTES - 1).tolist()
+            texts = np.empty(len(own), object)
+            texts[:] = [data[b:e] for b, e in zip(part.begin[sample].tolist(), ends)]
+            found.append((own, part.anchor[sample], smallest, texts))
         keys, anchor, smallest, texts = (np.concatenate(c) for c in zip(*found))
         order = np.lexsort((smallest, keys, anchor))
         first = order[np.diff(keys[order], prepend=~keys[order][:1]) != 0]
@@ -148,32 +157,38 @@ def _share_passages(buckets: int):
             {
                 "shard": pa.array([shard.column("shard")[0].as_py()] * len(own), pa.int64()),
                 "bucket": pa.array([b for b, _, _ in own], pa.int64()),
-                "keys": pa.array([keys[r].tobytes() for r in rows], pa.binary()),
                 "anchors": pa.array([squeeze(np.diff(anchor[r], prepend=np.uint64(0))) for r in rows], pa.binary()),
                 "smallest": pa.array([squeeze(smallest[r]) for r in rows], pa.binary()),
-                "passages": pa.array([texts[r].tolist() for r in rows], pa.list_(pa.binary())),
+                "sizes": pa.array([squeeze(np.array([len(t) for t in texts[r]])) for r in rows], pa.binary()),
+                "passages": pa.array([b"".join(texts[r]) for r in rows], pa.binary()),
             }
         )
 
     return share
 
 
-_SHARED = "shard long, bucket long, keys binary, anchors binary, smallest binary, passages array<binary>"
+_SHARED = "shard long, bucket long, anchors binary, smallest binary, sizes binary, passages binary"
 
 
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of some texts, each ended by 0, and the place of every suffix.
 
-    Suffixes are in order of their first ``MIN_BYTES`` characters, read around the end of their text.
+    Suffixes are in order of at least their first ``MIN_BYTES`` characters, read around the end of
+    their text.
     """
     ended = np.frombuffer(b"\0".join(t.replace(b"\0", bytes([_ZERO])) for t in texts) + b"\0", np.uint8)
     last = np.flatnonzero(ended == 0)
-    previous = np.arange(-1, len(ended) - 1, dtype=np.int32)
-    previous[np.concatenate([[0], last[:-1] + 1])] = last
-    order = np.arange(len(ended), dtype=np.int32)
-    for _ in range(MIN_BYTES):
-        order = previous[order]
-        order = order[np.argsort(ended[order], kind="stable")]
+    first = np.concatenate([[0], last[:-1] + 1])
+    following = np.arange(1, len(ended) + 1)
+    following[last] = first
+    previous = np.arange(-1, len(ended) - 1)
+    previous[first] = last
+    rank, known = ended.astype(np.int64), 1
+    while known < MIN_BYTES:  # two ranks by some characters make a rank by twice as many
+        pairs = rank * (len(ended) + 256) + rank[following]
+        order = np.argsort(pairs)
+        rank[order] = np.cumsum(np.diff(pairs[order], prepend=-1) != 0)
+        following, known = following[following], 2 * known
     return ended[previous[order]], order
 
 
@@ -183,18 +198,21 @@ def merge(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray
     The second array marks suffixes that differ from the one before in their first ``MIN_BYTES``
     characters.
     """
-    side = np.repeat(np.array([False, True]), [len(first), len(second)])
-    group = np.zeros(len(side), np.int32)
-    both = np.empty(len(side), np.uint8)
+    letters = np.concatenate([first, second])
+    # Where each suffix of a half goes when the character before it is put in front.
+    longer = np.empty(len(letters), np.int32)
+    longer[np.argsort(first, kind="stable")] = np.arange(len(first))
+    longer[len(first) + np.argsort(second, kind="stable")] = np.arange(len(first), len(letters))
+    changes = np.diff(np.sort(letters)) != 0
+    place, group = np.arange(len(letters), dtype=np.int32), np.zeros(len(letters), np.int32)
+    begins = np.ones(len(letters), bool)
     for _ in range(MIN_BYTES):
-        both[~side], both[side] = first, second
-        order = np.argsort(both, kind="stable")
-        letters, groups = both[order], group[order]
-        side = side[order]
-        begins = (np.diff(letters, prepend=letters[:1]) != 0) | (np.diff(groups, prepend=groups[:1]) != 0)
+        order = np.argsort(letters[place], kind="stable")
+        place, group = longer[place[order]], group[order]
+        np.not_equal(group[1:], group[:-1], out=begins[1:])
+        begins[1:] |= changes
         group = np.cumsum(begins, dtype=np.int32)
-    begins[0] = True
-    return side, begins
+    return place >= len(first), begins
 
 
 def _smallest_by_window(texts: list[bytes], smallest: np.ndarray) -> np.ndarray:
@@ -215,14 +233,17 @@ def _smallest_by_window(texts: list[bytes], smallest: np.ndarray) -> np.ndarray:
 
 def _compare(bucket: pa.Table) -> pa.Table:
     """Smallest ids for all windows of a bucket's passages, for each shard that sent them."""
-    sent = [np.frombuffer(k.as_py(), np.uint64) for k in bucket.column("keys")]
+    texts = [p.as_py() for p in bucket.column("passages")]
+    sizes = [expand(s.as_py()).astype(np.int64) for s in bucket.column("sizes")]
+    sent = [SpanHashes(np.frombuffer(t, np.uint8)).of(np.cumsum(n) - n, np.cumsum(n)) for t, n in zip(texts, sizes)]
+    data, length = b"".join(texts), np.concatenate(sizes)
+    begin = np.cumsum(length) - length
     anchor = np.concatenate([np.cumsum(expand(a.as_py()), dtype=np.uint64) for a in bucket.column("anchors")])
     smallest = np.concatenate([expand(s.as_py()) for s in bucket.column("smallest")]).astype(np.int64)
-    passages = pa.concat_arrays(bucket.column("passages").chunks).flatten()
     order = np.lexsort((smallest, np.concatenate(sent), anchor))
     key = np.concatenate(sent)[order]
     first = order[np.diff(key, prepend=~key[:1]) != 0]  # each distinct passage, with its smallest id
-    windows = pc.binary_length(passages).to_numpy(zero_copy_only=False).astype(np.int64)[first] - MIN_BYTES + 1
+    windows = length[first] - MIN_BYTES + 1
     offsets = np.concatenate([[0], np.cumsum(windows)])
     found = np.repeat(smallest[first], windows)
     edges = np.flatnonzero(np.diff(anchor[first], prepend=~anchor[first][:1]) != 0)
@@ -235,7 +256,7 @@ def _compare(bucket: pa.Table) -> pa.Table:
     group = np.repeat(np.arange(len(edges)), group_size)[chosen]
     part = part[np.searchsorted(group, group, "right") - 1] if len(chosen) else part
     for own in np.split(chosen, np.flatnonzero(np.diff(part)) + 1) if len(chosen) else []:
-        texts = passages.take(pa.array(first[own])).to_pylist()
+        texts = [data[begin[i] : begin[i] + length[i]] for i in first[own]]
         places = np.repeat(offsets[own] - np.cumsum(windows[own]) + windows[own], windows[own])
         found[places + np.arange(windows[own].sum())] = _smallest_by_window(texts, smallest[first[own]])
     by_key = np.argsort(np.concatenate(sent)[first])
@@ -264,7 +285,7 @@ def _remove(shard: pa.Table, slices: pa.Table) -> pa.Table:
     offsets = np.cumsum(windows) - windows
     tables = []
     for part in _passages(shard):
-        repeated = np.zeros(len(part.data) + 1, np.int32)
+        repeated = np.zeros(len(part.data) + 1, np.int64)
         if len(keys):
             own = part.keys(np.arange(len(part.begin)))
             place = order[np.minimum(np.searchsorted(keys, own, sorter=order), len(keys) - 1)]
@@ -274,8 +295,8 @@ def _remove(shard: pa.Table, slices: pa.Table) -> pa.Table:
             earlier = smallest[np.repeat(offsets[place[chosen]], count) + step]
             mine = np.repeat(part.ids[part.row[chosen]], count)
             at = (np.repeat(part.begin[chosen], count) + step)[earlier < mine]
-            np.add.at(repeated, at, 1)
-            np.subtract.at(repeated, at + MIN_BYTES, 1)
+            size = len(repeated)
+            repeated = np.bincount(at, minlength=size) - np.bincount(at + MIN_BYTES, minlength=size)
         gone = np.cumsum(repeated[:-1]) > 0
         starts = np.concatenate([[0], part.ends[:-1]])
         opens = gone & ~np.concatenate([[False], gone[:-1]])
@@ -313,7 +334,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), text.cast("binary").alias("text"))
     by_shard = texts.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards))).groupBy("shard")
     anchors = by_shard.applyInArrow(_list_anchors(shards), COUNTS).groupBy("bucket").applyInArrow(add_up, TOTALS)
-    shared = by_shard.cogroup(anchors.groupBy("shard")).applyInArrow(_share_passages(shards), _SHARED)
+    shared = by_shard.cogroup(anchors.groupBy("shard")).applyInArrow(_share_passages(shards * BUCKETS_PER_SHARD), _SHARED)
     compared = shared.groupBy("bucket").applyInArrow(_compare, "shard long, keys binary, windows binary, smallest binary")
     found = by_shard.cogroup(compared.groupBy("shard")).applyInArrow(
         _remove, "id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
