@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from servicebay.operators.segments import percentile_ranks
+from servicebay.operators.ordering import value_counts_ranked
 from servicebay.plans import report_jobs
 from servicebay.plans.inputs import features_table
 from servicebay.plans.inputs import visit_exports
@@ -26,10 +26,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_ranks_do_not_use_single_partition_windows(spark, small_dir):
     # Above one bucket of rows, every window runs per key range, never in one task.
-    ranked = percentile_ranks(features_table(spark, small_dir), rows_per_bucket=50)
+    ranked = value_counts_ranked(features_table(spark, small_dir), "total_spend", rows_per_bucket=50)
     windows = [line for line in _plan(ranked).splitlines() if "Window [" in line]
-    # total_visits has fewer distinct values than one bucket holds; total_spend has more.
-    assert any("windowspecdefinition(_bucket" in line for line in windows)
+    assert windows and all("windowspecdefinition(_bucket" in line for line in windows)
 
 
 def test_reports_are_partial_aggregates(spark, small_dir):
