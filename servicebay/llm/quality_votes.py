@@ -6,7 +6,8 @@ each vote on good and on bad texts, and every document gets the posterior probab
 good.  How much a vote weighs depends on how well its rule agrees with the others over the whole
 table, so one doubtful signal does not reject a text.  Bad texts come in kinds that different rules
 notice; to keep one kind from being taken for good, no rule may vote against more than
-``MAX_WRONG`` of the good texts.
+``MAX_WRONG`` of the good texts.  A rule that is the only one against more texts than that, as against
+a clean group with a habit it dislikes, is doubtful: its votes against count where another rule agrees.
 
 All signals come from the whole text within its row, in time near to linear in its length, so no
 text is shuffled and no source or passage can gather in one task.  The fit reads at most
@@ -103,7 +104,7 @@ def quality_signals(text: str | Column) -> Column:
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
             w["runs"]["repeated"],
             w["runs"]["stutters"],
-            without(r"[^\p{L}\p{N}]+"),
+            without(r"[^\p{L}\p{M}\p{N}]+"),  # many scripts write vowels as combining marks
             without(r"\P{Lu}+"),
         ]
         return F.struct(*[v.cast("long").alias(n) for v, n in zip(values, SIGNALS)])
@@ -136,6 +137,16 @@ def base_failed(signals: str) -> Column:
     return (words < MIN_WORDS) | (F.col(signals)["n_repeat_words"] * 100 > words * MAX_REPEATED_PERCENT)
 
 
+def _number_against(votes: dict[str, Column]) -> Column:
+    return sum(((vote < 0).cast("int") for vote in votes.values()), F.lit(0))
+
+
+def _counted(votes: dict[str, Column], doubtful: frozenset[str]) -> dict[str, Column]:
+    """The votes, with abstentions where a doubtful rule is the only one against."""
+    alone = _number_against(votes) == 1
+    return {name: F.when(alone & (vote < 0), 0).otherwise(vote) if name in doubtful else vote for name, vote in votes.items()}
+
+
 @dataclass(frozen=True)
 class VoteModel:
     """Share of good texts, and per rule the chance of each vote on good and on bad texts."""
@@ -143,11 +154,13 @@ class VoteModel:
     good: float
     on_good: dict[str, dict[int, float]]
     on_bad: dict[str, dict[int, float]]
+    #: Rules whose votes against count only where another rule is against the text too.
+    doubtful: frozenset[str] = frozenset()
 
     def probability(self, votes: dict[str, Column]) -> Column:
         """Posterior probability that a text with these votes is good."""
         odds = F.lit(math.log(self.good / (1 - self.good)))
-        for name, vote in votes.items():
+        for name, vote in _counted(votes, self.doubtful).items():
             gain = {v: math.log(self.on_good[name][v] / self.on_bad[name][v]) for v in VOTES}
             odds = odds + F.when(vote > 0, gain[1]).when(vote < 0, gain[-1]).otherwise(gain[0])
         return 1 / (1 + F.exp(-odds))
@@ -176,17 +189,25 @@ def fit_votes(docs: DataFrame, signals: str, iterations: int = 30) -> VoteModel:
         .persist()
     )
     votes = {name: F.col(name) for name in names}
-    model = VoteModel(
-        0.9, dict.fromkeys(names, {1: 0.9, 0: 0.08, -1: 0.02}), dict.fromkeys(names, {1: 0.4, 0: 0.2, -1: 0.4})
-    )
-    weights = {"good": F.col("rows") * F.col("p"), "bad": F.col("rows") * (1 - F.col("p"))}
-    sums = [
-        F.sum(F.when(F.col(name) == vote, weight)).alias(f"{name} {vote} {kind}")
-        for name in names
-        for vote in VOTES
-        for kind, weight in weights.items()
-    ]
+    against = _number_against(votes)
+    alone = [F.sum(F.when((against == 1) & (votes[name] < 0), F.col("rows"))).alias(name) for name in names]
     try:
+        lone = patterns.agg(F.sum(F.when(against <= 1, F.col("rows"))).alias("mostly good"), *alone).first().asDict()
+        doubtful = frozenset(name for name in names if (lone[name] or 0) > MAX_WRONG * (lone["mostly good"] or 0))
+        counted = _counted(votes, doubtful)
+        model = VoteModel(
+            0.9,
+            dict.fromkeys(names, {1: 0.9, 0: 0.08, -1: 0.02}),
+            dict.fromkeys(names, {1: 0.4, 0: 0.2, -1: 0.4}),
+            doubtful,
+        )
+        weights = {"good": F.col("rows") * F.col("p"), "bad": F.col("rows") * (1 - F.col("p"))}
+        sums = [
+            F.sum(F.when(counted[name] == vote, weight)).alias(f"{name} {vote} {kind}")
+            for name in names
+            for vote in VOTES
+            for kind, weight in weights.items()
+        ]
         for _ in range(iterations):
             shares = patterns.withColumn("p", model.probability(votes))
             row = shares.agg(*[F.sum(w).alias(kind) for kind, w in weights.items()], *sums).first().asDict()
@@ -196,6 +217,7 @@ def fit_votes(docs: DataFrame, signals: str, iterations: int = 30) -> VoteModel:
                 (n["good"] + 9) / (n["good"] + n["bad"] + 10),
                 {name: _chances(count["good"][name], MAX_WRONG) for name in names},
                 {name: _chances(count["bad"][name]) for name in names},
+                doubtful,
             )
             if abs(before.good - model.good) < 1e-6:
                 break

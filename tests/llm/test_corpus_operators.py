@@ -204,6 +204,22 @@ def test_quality_signals_and_votes(documents, odd_documents, spark):
     assert good <= kept and not kept & {r[0] for r in noise}
 
 
+@pytest.mark.parametrize("kind", ["combining marks", "punctuation"])
+def test_a_clean_third_that_one_rule_could_dislike_is_kept(spark, kind):
+    # Made-up prose; the noise is deliberately corrupted for the test.
+    rng = np.random.default_rng(11)
+    latin, marked = ["ta", "ri", "mo", "ul", "ka"], ["कि", "नी", "मु", "लो", "रे"]
+
+    def prose(own: str) -> str:
+        words = ["".join(rng.choice(marked if own == "combining marks" else latin, 3)) for _ in range(60)]
+        return (", " if own == "punctuation" else " ").join(words)
+
+    rows = [(i, prose("plain")) for i in range(500)] + [(1000 + i, prose(kind)) for i in range(300)]
+    rows += [(2000 + i, prose("plain").replace(" ", "### ")) for i in range(100)]
+    kept = {r["doc_id"] for r in quality_votes.keep_good(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {i for i, _ in rows if i < 2000}
+
+
 # ------------------------------------------------------------------ mixing
 
 
