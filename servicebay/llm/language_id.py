@@ -1,9 +1,10 @@
 """Language of a text by multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of one, two and three letters of every labelled text, hashed into
-``BUCKETS`` columns, and sums them by language.  The table of log-probabilities has one column per
-language and at most ``MAX_LANGUAGES`` of them, so it has a fixed upper size and is sent to all
-tasks.  Texts are scored in batches: their n-grams pick rows of the table, which are added up.
+``BUCKETS`` columns, and sums them by language.  The log-probabilities have one column per language
+and come in tables of at most ``TABLE_LANGUAGES`` of them, so that each table sent to the tasks has a
+fixed upper size.  Texts are scored in batches: their n-grams pick rows of every table, which are added
+up, and all languages are compared.
 
 Defined cases: a text that is null or has no letter gets ``und`` and the score 0, as does every text
 when nothing was learned; rows without a label are not learned from; repeated rows count each time;
@@ -21,11 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .texts import text_or_empty
 
 ORDERS = 3
 BUCKETS = 1 << 14
-MAX_LANGUAGES = 256
+TABLE_LANGUAGES = 256
+#: Numbers picked from a table at once.
+PICKED = 1 << 24
 UNKNOWN = "und"
 _MIX = np.uint32(0x9E3779B1)
 
@@ -61,6 +65,15 @@ def _slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, rows)
 
 
+def _listed(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for language, own in counts.items():
+        used = np.flatnonzero(own[:BUCKETS])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(used), pa.string()), pa.array(used, pa.int32()), pa.array(own[used], pa.int64())],
+            ["lang", "bucket", "grams"],
+        )
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -71,58 +84,65 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, language in enumerate(languages):
                 own = counts.setdefault(language, np.zeros(BUCKETS + 1, np.int64))
                 own += np.bincount(found[:, of_char == i].ravel(), minlength=BUCKETS + 1)
-    for language, own in counts.items():
-        used = np.flatnonzero(own[:BUCKETS])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([language] * len(used), pa.string()), pa.array(used, pa.int32()), pa.array(own[used], pa.int64())],
-            ["lang", "bucket", "grams"],
-        )
+            if len(counts) > TABLE_LANGUAGES:
+                yield from _listed(counts)
+                counts = {}
+    yield from _listed(counts)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    #: Row per bucket and a last row of zeros, column per language.
-    log_chances: np.ndarray
+    #: Tables with a row per bucket and a last row of zeros, and a column for each of the next languages.
+    log_chances: list[np.ndarray]
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Counts all rows that have a label and a letter."""
     rows = docs.select(_letters(text_col).alias("letters"), F.col(lang_col).alias("lang"))
-    sums = (
+    sums = materialize(
         rows.filter("lang is not null and letters is not null")
         .mapInArrow(_count_grams, "lang string, bucket int, grams long")
         .groupBy("lang", "bucket")
         .agg(F.sum("grams").alias("grams"))
     )
-    # More rows than the largest allowed table means too many languages.
-    found = sums.limit(MAX_LANGUAGES * BUCKETS + 1).toArrow()
-    languages = sorted(set(found.column("lang").to_pylist()))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages to learn")
-    counts = np.zeros((BUCKETS + 1, len(languages)))
-    column = np.searchsorted(np.array(languages, object), np.array(found.column("lang").to_pylist(), object))
-    counts[found.column("bucket").to_numpy(), column] = found.column("grams").to_numpy()
-    smoothed = counts + 0.5
-    chances = np.log(smoothed / smoothed[:BUCKETS].sum(axis=0, keepdims=True))
-    chances[BUCKETS] = 0
-    return LanguageModel(languages, chances.astype(np.float32))
+    languages = sorted(row["lang"] for row in sums.select("lang").distinct().collect())
+    tables = []
+    for start in range(0, len(languages), TABLE_LANGUAGES):
+        own = languages[start : start + TABLE_LANGUAGES]
+        found = sums.filter(F.col("lang").between(own[0], own[-1])).toArrow()
+        counts = np.zeros((BUCKETS + 1, len(own)))
+        column = np.searchsorted(np.array(own, object), np.array(found.column("lang").to_pylist(), object))
+        counts[found.column("bucket").to_numpy(), column] = found.column("grams").to_numpy()
+        smoothed = counts + 0.5
+        chances = np.log(smoothed / smoothed[:BUCKETS].sum(axis=0, keepdims=True))
+        chances[BUCKETS] = 0
+        tables.append(chances.astype(np.float32))
+    return LanguageModel(languages, tables)
+
+
+def _totals(table: np.ndarray, found: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Log-probability of each text, by begin, in each language of a table."""
+    total = np.zeros((len(starts), table.shape[1]))
+    width = max(1, PICKED // found.shape[1])
+    for first in range(0, table.shape[1], width):
+        some = slice(first, first + width)
+        for order in found:
+            total[:, some] += np.add.reduceat(table[:, some][order], starts, axis=0, dtype=np.float64)
+    return total
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:
     """A struct of ``lang`` and ``score``, the posterior probability of that language."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_chances)
+    shared = [docs.sparkSession.sparkContext.broadcast(table) for table in model.log_chances]
     languages = np.array(model.languages, object)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(letters: pa.Array) -> pa.Array:
         names, scores = [], []
-        table = shared.value
         for part in _slices(pa.RecordBatch.from_arrays([letters], ["letters"])):
             found, starts = _grams(part.column("letters"))
-            total = np.zeros((len(part), len(languages)))
-            for order in found:
-                total += np.add.reduceat(table[order], starts, axis=0, dtype=np.float64)
+            total = np.concatenate([_totals(table.value, found, starts) for table in shared], axis=1)
             best = total.argmax(axis=1)
             names += languages[best].tolist()
             scores += (1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)).tolist()

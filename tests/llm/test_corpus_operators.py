@@ -184,6 +184,14 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= score <= 1 for *_, score in got)
 
 
+def test_any_number_of_languages(spark):
+    # Made-up languages, each with letters of its own.
+    rows = [(f"l{i}", " ".join([chr(0x4E00 + 3 * i + k) * 2 for k in range(3)] * 4)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = docs.select("lang", language_id.predict_language(docs, language_id.learn_languages(docs)).alias("p"))
+    assert all(r["p"]["lang"] == r["lang"] and 0.5 < r["p"]["score"] <= 1 for r in found.collect())
+
+
 # ------------------------------------------------------------------ quality
 
 
