@@ -2,13 +2,15 @@
 
 The model is a weighted backoff automaton.  Its states are the word sequences seen in training, up to
 ``ORDER - 1`` words.  From a state there is an arc for every word seen after it; any other word takes
-the failure arc to the state without its first word, at a fixed price, down to the empty state, whose
-arcs are single words and one for all unseen words.  A text is read once from left to right: the state
+the failure arc to the state without its first word, down to the empty state, whose arcs are single
+words and one for all unseen words.  ``DISCOUNT`` is taken from the count of every arc, and what a state
+loses so is the weight of its failure arc: little where one word always follows, much where most words
+are new.  A text is read once from left to right: the state
 carries the last words, and the weights of the arcs add up to the log-probability.
 
 The automaton grows with the corpus, so no machine holds it.  Documents are dealt into shards of
 bounded size, and each shard gets the counts of the whole corpus for the n-grams of its own texts
-(see ``shards``): exactly the slice of the automaton that these texts run through.
+(see ``shards``), and of the different words seen after its states: exactly the slice of the automaton that these texts run through.
 
 Tokens are words in lower case (ASCII letters only) and one end per text.  Words and n-grams are known
 by 64-bit hashes.
@@ -28,13 +30,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shards import COUNTS, TOTALS, SpanHashes, add_up, count_rows, mixed, own_totals
+from ..session import materialize
+from .shards import COUNTS, TOTALS, SpanHashes, add_up, add_up_marked, count_rows, mixed, own_totals
 from .texts import text_or_empty
 
-ORDER = 2
-#: Share of a state's weight that goes to words not seen after it.
-FAILURE_SHARE = 0.7
-#: Taken from the count of every known word in favour of unseen words.
+ORDER = 3
+#: Taken from the count of every arc in favour of words not seen after its state.
 DISCOUNT = 0.6
 SHARD_TOKENS = 2_000_000
 _END = np.uint64(1)
@@ -99,21 +100,51 @@ def _list_grams(buckets: int):
     return list_grams
 
 
+def _is_state(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which n-grams are short enough for another word to follow."""
+    found = np.zeros(len(keys), bool)
+    short = places[:-1]
+    found[short[short >= 0]] = True
+    return found
+
+
+def _list_followers(buckets: int):
+    """Lists a shard's states with the number of n-grams marked here that lead on from them."""
+
+    def list_followers(shard: pa.Table, slices: pa.Table) -> pa.Table:
+        keys, places = _grams(*_by_batch(shard.column("text")))
+        state = np.full(len(keys), -1)
+        for level in range(1, ORDER):
+            at = np.flatnonzero(places[level] >= 0)
+            state[places[level][at]] = places[level - 1][at - 1]
+        marked = (own_totals(slices) & 1 == 1) & (state >= 0)
+        followers = np.bincount(state[marked], minlength=len(keys))
+        states = _is_state(keys, places)
+        return count_rows(shard.column("shard")[0].as_py(), keys[states], followers[states], buckets)
+
+    return list_followers
+
+
 def _traverse(train_tokens: int, known_words: int):
     total, kinds = max(train_tokens, 1), known_words
 
     def traverse(shard: pa.Table, slices: pa.Table) -> pa.Table:
         found, ends = _by_batch(shard.column("text"))
-        _, places = _grams(found, ends)
-        counts = own_totals(slices)
+        keys, places = _grams(found, ends)
+        totals = own_totals(slices)
+        counts = totals[: len(keys)] >> 1
+        followers = np.zeros(len(keys), np.int64)
+        followers[_is_state(keys, places)] = totals[len(keys) :]
         seen = np.where(places >= 0, counts[places], 0).astype(np.float64)
         # Arcs of the empty state, then those of longer and longer states where the text has them.
         unseen = DISCOUNT * kinds / total if kinds else 1.0
         chance = np.where(seen[0] > 0, (seen[0] - DISCOUNT) / total, unseen)
         for level in range(1, ORDER):
-            state = np.concatenate([[0.0], seen[level - 1][:-1]]) * (places[level] >= 0)
-            arc = (1 - FAILURE_SHARE) * seen[level] / np.maximum(state, 1)
-            chance = np.where(state > 0, arc + FAILURE_SHARE * chance, chance)
+            before = np.concatenate([[0], places[level - 1][:-1]])
+            state = np.where(places[level] >= 0, counts[before], 0)
+            failure = DISCOUNT * followers[before] * chance
+            arc = np.maximum(seen[level] - DISCOUNT, 0)
+            chance = np.where(state > 0, (arc + failure) / np.maximum(state, 1), chance)
         starts = np.concatenate([[0], ends[:-1] + 1])
         base = np.log10((seen[0] + 1) / (train_tokens + known_words + 1))
         return pa.table(
@@ -165,12 +196,19 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     shards = all_tokens // SHARD_TOKENS + 1
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)))
     by_shard = dealt.groupBy("shard")
-    counts = (
+    counts = materialize(
         by_shard.applyInArrow(_list_grams(shards), COUNTS)
         .groupBy("bucket")
+        .applyInArrow(add_up_marked, TOTALS)
+    )
+    followers = (
+        by_shard.cogroup(counts.groupBy("shard"))
+        .applyInArrow(_list_followers(shards), COUNTS)
+        .groupBy("bucket")
         .applyInArrow(add_up, TOTALS)
+        .withColumn("bucket", F.col("bucket") + shards + 1)  # after all counts
     )
-    scored = by_shard.cogroup(counts.groupBy("shard")).applyInArrow(
+    scored = by_shard.cogroup(counts.unionByName(followers).groupBy("shard")).applyInArrow(
         _traverse(train_tokens, known_words),
         f"id {dict(texts.dtypes)['id']}, learn boolean, n_tokens long, n_known long, base_score double, score double",
     )
