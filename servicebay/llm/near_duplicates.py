@@ -1,12 +1,15 @@
 """N-gram Jaccard join: texts whose sets of five-word shingles are at least 0.8 alike.
 
 1. Texts with the same words in the same order form one class; only classes are compared.
-2. A class gets one MinHash signature per tree of an LSH forest.  Two classes are candidates when
-   they share a prefix of their signatures in any tree.  Longer prefixes give fewer wrong
-   candidates and miss more links, so the prefix is shortened from its longest until a pair exactly
-   at the threshold is found with the target recall (:func:`prefix_length`).
-3. Classes that candidates connect form blocks.  A block's shingle sets meet in tiles of bounded
-   size, and each candidate pair of a tile is verified on its full sets.
+2. An LSH forest finds the candidates (Bawa et al.).  In each of its trees a class has a label of
+   ``MAX_PREFIX`` MinHash values, one byte each and the first one highest, so labels in order are a
+   prefix trie and a prefix is a shift.  Two classes are candidates when they share a prefix in any
+   tree.  Matching starts at the whole label and shortens the prefix until the least similar pair
+   that a class can link with is found with the target recall (:func:`prefix_length`): classes too
+   small to link with anything but an equal set keep the whole label.
+3. Classes that shared prefixes connect form blocks.  A block's shingle sets meet in tiles of bounded
+   size.  There the trees are sorted again, and only classes next to each other under a common prefix
+   are verified, on their full sets.
 4. A tile returns, per class, the number of its links and one connection, so a group of copies gives
    rows in proportion to its size although all its pairs are verified.
 5. Verified links connect classes into groups.  The id of a group is its smallest document id.
@@ -32,6 +35,7 @@ from .texts import let, unused_name, words_of
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 24
+#: MinHash values in a label; a label is one 64-bit number.
 MAX_PREFIX = 8
 TARGET_RECALL = 0.9999
 #: Shingles on each side of a tile; both sides of one tile fit easily into a task's memory.
@@ -68,51 +72,91 @@ def _shingles(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashed, ends
 
 
-def _signatures(hashed: np.ndarray, ends: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """Per row and tree, one number for the first ``length`` MinHash values of the tree."""
-    rows = len(ends) - 1
-    out = np.empty((rows, trees), np.uint64)
+def _labels(hashed: np.ndarray, ends: np.ndarray, trees: int) -> np.ndarray:
+    """Label of every row in every tree; zero for rows without shingles."""
+    out = np.zeros((len(ends) - 1, trees), np.uint64)
+    filled = np.flatnonzero(np.diff(ends))
+    ends = np.append(ends[filled], ends[-1])
     start = 0
-    while start < rows:  # groups of rows whose shingles fit the processor's cache
+    while start < len(filled):  # groups of rows whose shingles fit the processor's cache
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + 60_000, "right")) - 1)
         own = hashed[ends[start] : ends[stop]]
         begins = ends[start:stop] - ends[start]
         small = (own >> np.uint64(32)).astype(np.uint32)
         draw = np.random.default_rng(20_240_229)
         for tree in range(trees):
-            key = np.full(stop - start, tree + 1, np.uint64)
-            for _ in range(length):
+            label = np.zeros(stop - start, np.uint64)
+            for _ in range(MAX_PREFIX):
                 factor, shift = draw.integers(0, 2**32, 2, dtype=np.uint32)
                 values = small * (factor | np.uint32(1))
                 values += shift
                 values ^= values >> np.uint32(15)
                 values *= np.uint32(0x2C1B3C6D)
-                key = (key ^ np.minimum.reduceat(values, begins)) * _MIX
-                key ^= key >> np.uint64(31)
-            out[start:stop, tree] = key
+                least = np.minimum.reduceat(values, begins) * np.uint32(0x9E3779B1)
+                label = (label << np.uint64(8)) | (least >> np.uint32(24))
+            out[filled[start:stop], tree] = label
         start = stop
     return out
 
 
-def _sketch(trees: int, length: int):
+def _sketch(trees: int, similarity: float, length: int):
+    """Shingle count of each row, and its labels cut to the prefixes by which it is matched."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashed, ends = _shingles(batch.column("words"))
-            keys = _signatures(hashed, ends, trees, length).view(np.int64)
-            offsets = pa.array(np.arange(0, keys.size + 1, trees), pa.int32())
+            sizes = np.diff(ends)
+            whole = sizes < similarity * (sizes + 1)  # one shingle more or less is too much: only equal sets link
+            cut = np.where(whole, 0, 8 * (MAX_PREFIX - length)).astype(np.uint64)[:, None]
+            prefixes = (_labels(hashed, ends, trees) >> cut << cut).view(np.int64)
+            offsets = pa.array(np.arange(0, prefixes.size + 1, trees), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     batch.column("class"),
-                    pa.array(np.diff(ends), pa.int64()),
-                    pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())),
+                    pa.array(sizes, pa.int64()),
+                    pa.ListArray.from_arrays(offsets, pa.array(prefixes.ravel())),
                 ],
-                ["id", "class", "shingles", "keys"],
+                ["id", "class", "shingles", "prefixes"],
             )
 
     return sketch
 
 
+class _Forest:
+    """The trees of one tile: rows in the order of their prefixes, equal prefixes next to each other."""
+
+    def __init__(self, prefixes: np.ndarray):
+        self._order = np.argsort(prefixes, axis=0, kind="stable").T.copy()
+        self._place = np.empty_like(self._order)
+        self._stop = np.empty_like(self._order)
+        for tree, order in enumerate(self._order):
+            own = prefixes[order, tree]
+            ends = np.append(np.flatnonzero(own[1:] != own[:-1]) + 1, len(own))
+            self._place[tree, order] = np.arange(len(own))
+            self._stop[tree, order] = np.repeat(ends, np.diff(ends, prepend=0))
+        self._last_seen = np.full(len(prefixes), -1)
+        self.matched = np.flatnonzero((self._stop - self._place > 1).any(axis=0))
+
+    def later_matches(self, row: int) -> np.ndarray:
+        """Rows after this one that share its prefix in any tree, each once."""
+        found = []
+        places, stops = self._place[:, row], self._stop[:, row]
+        for tree in np.flatnonzero(stops - places > 1):
+            others = self._order[tree, places[tree] + 1 : stops[tree]]
+            new = others[self._last_seen[others] != row]
+            self._last_seen[new] = row
+            found.append(new)
+        return np.concatenate(found)
+
+
+def _roots(parents: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The row at the end of each row's chain of parents."""
+    while (parents[rows] != rows).any():
+        rows = parents[rows]
+    return rows
+
+
 def _verify(similarity: float):
     """Verifies the candidate pairs of one tile; see step 4 above."""
 
@@ -120,7 +164,7 @@ def _verify(similarity: float):
         tile = tile.combine_chunks()
         classes, first = np.unique(tile.column("class").to_numpy(), return_index=True)
         tile = tile.take(pa.array(first))
-        keys = np.stack(tile.column("keys").combine_chunks().flatten().to_numpy().reshape(len(first), -1))
+        forest = _Forest(tile.column("prefixes").combine_chunks().flatten().to_numpy().reshape(len(first), -1))
         hashed, ends = _shingles(tile.column("words").combine_chunks())
         sets = [np.unique(hashed[a:b]) for a, b in zip(ends[:-1], ends[1:])]
         sizes = np.array([len(s) for s in sets])
@@ -131,13 +175,12 @@ def _verify(similarity: float):
         marked = np.zeros(ids.max() + 1, np.int32)
         links = np.zeros(len(sets), np.int64)
         group = np.arange(len(sets))
-        for row in range(len(sets) - 1):
-            rest = slice(row + 1, None)
-            close = (keys[rest] == keys[row]).any(axis=1)
-            close &= np.minimum(sizes[rest], sizes[row]) >= similarity * np.maximum(sizes[rest], sizes[row])
+        for row in forest.matched:
+            others = forest.later_matches(row)
+            close = np.minimum(sizes[others], sizes[row]) >= similarity * np.maximum(sizes[others], sizes[row])
             if across:  # pairs inside a block are verified in the tile of the block with itself
-                close &= block[rest] != block[row]
-            others = np.flatnonzero(close) + row + 1
+                close &= block[others] != block[row]
+            others = others[close]
             if not len(others):
                 continue
             marked[sets[row]] = 1
@@ -149,9 +192,10 @@ def _verify(similarity: float):
             if len(linked):
                 links[row] += len(linked)
                 links[linked] += 1
-                joined = np.unique(np.append(group[linked], group[row]))
-                if len(joined) > 1:
-                    group[np.isin(group, joined)] = joined[0]
+                joined = np.append(linked, row)
+                roots = _roots(group, joined)
+                group[roots] = group[joined] = roots.min()
+        group = _roots(group, group)
         found = links > 0
         return pa.table({"class": classes[found], "other": classes[group[found]], "links": links[found]})
 
@@ -183,7 +227,7 @@ def _tiles(members: DataFrame) -> DataFrame:
         .withColumn("area", F.when(packed, F.pmod(F.xxhash64("root"), F.lit(areas))).otherwise(F.col("root")))
         .withColumn("blocks", F.when(packed, 1).otherwise(F.ceil(F.col("total") / TILE_SHINGLES)).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-        .select("class", "first_id", "keys", "packed", "area", "blocks", "block")
+        .select("class", "first_id", "prefixes", "packed", "area", "blocks", "block")
     )
 
 
@@ -200,22 +244,22 @@ def near_duplicates(
     ``class_id`` is the smallest id of the group of texts that links connect; ``n_links`` is the
     number of different texts that this text is linked with.
     """
-    sketch = _sketch(trees, prefix_length(similarity, trees, recall))
+    sketch = _sketch(trees, similarity, prefix_length(similarity, trees, recall))
     sketches = materialize(
         _word_hashes(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-        .mapInArrow(sketch, "id long, class long, shingles long, keys array<long>")
+        .mapInArrow(sketch, "id long, class long, shingles long, prefixes array<long>")
         .withColumn("class", F.when(F.col("shingles") > 0, F.col("class")))
     )
     classes = materialize(
         sketches.filter("class is not null")
         .groupBy("class")
-        .agg(F.min("id").alias("first_id"), F.first("shingles").alias("shingles"), F.first("keys").alias("keys"))
+        .agg(F.min("id").alias("first_id"), F.first("shingles").alias("shingles"), F.first("prefixes").alias("prefixes"))
     )
-    prefixes = classes.select("class", F.explode("keys").alias("key"))
+    prefixes = classes.select("class", F.explode(F.transform("prefixes", lambda p, tree: F.xxhash64(tree, p))).alias("key"))
     shared = prefixes.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
     blocks = connected_components(prefixes.join(shared, "key").select("class", "low"))
     members = materialize(
-        classes.join(blocks.withColumnRenamed("node", "class"), "class").select("class", "first_id", "shingles", "keys", "root")
+        classes.join(blocks.withColumnRenamed("node", "class"), "class").select("class", "first_id", "shingles", "prefixes", "root")
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = _tiles(members).withColumnRenamed("class", "member").hint("shuffle_hash")
@@ -225,7 +269,7 @@ def near_duplicates(
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other_block"))
         .withColumn("high", F.greatest("block", "other_block"))
-        .select("packed", "area", "low", "high", "block", "class", "keys", "words")
+        .select("packed", "area", "low", "high", "block", "class", "prefixes", "words")
         .groupBy("packed", "area", "low", "high")
         .applyInArrow(_verify(similarity), "class long, other long, links long")
     )

@@ -91,6 +91,12 @@ def test_near_duplicates(documents, odd_documents, monkeypatch):
     assert {r["doc_id"] for r in left.collect()} - {None} == set(classes.values())
 
 
+@pytest.mark.parametrize("texts", [[None], [None, "a b c d e f"], ["a b c d e f", None], ["a b", "", "a b c", " \n"]])
+def test_texts_without_words_have_no_links(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert _rows(near_duplicates.near_duplicates(docs)) == Counter((i, i, 0) for i in range(len(texts)))
+
+
 def test_prefix_is_shortened_for_recall():
     assert near_duplicates.prefix_length(0.95) > near_duplicates.prefix_length(0.8) > near_duplicates.prefix_length(0.5)
 
