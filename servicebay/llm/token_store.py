@@ -37,7 +37,7 @@ from .texts import WORD, text_or_empty
 
 SEGMENT_TOKENS = 1 << 18
 RANK_BITS = 512
-#: Words whose ids a task remembers before it starts afresh.
+#: Words whose ids a worker process remembers before it starts afresh.
 _REMEMBERED = 400_000
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 _SEGMENT = (
@@ -160,6 +160,12 @@ class WordEncoder:
         return encoded
 
 
+@lru_cache(maxsize=2)
+def _encoder(definition: bytes) -> WordEncoder:
+    """One memory of words for all tasks of a worker process."""
+    return WordEncoder(definition)
+
+
 def _write_segments(definition: bytes, end_id: int):
     def row(part: int, segment: int, docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
         counts = [len(i) for i in ids]
@@ -169,7 +175,7 @@ def _write_segments(definition: bytes, end_id: int):
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = _encoder(definition)
         part, segment, size = TaskContext.get().partitionId(), 0, 0
         docs: list = []
         ids: list[np.ndarray] = []
