@@ -1,16 +1,20 @@
 """Log-probability of whole texts under a smoothed n-gram model of the corpus itself.
 
 The model is a weighted backoff automaton.  Its states are the word sequences seen in training, up to
-``ORDER - 1`` words.  From a state there is an arc for every word seen after it; any other word takes
-the failure arc to the state without its first word, down to the empty state, whose arcs are single
-words and one for all unseen words.  ``DISCOUNT`` is taken from the count of every arc, and what a state
-loses so is the weight of its failure arc: little where one word always follows, much where most words
-are new.  A text is read once from left to right: the state
-carries the last words, and the weights of the arcs add up to the log-probability.
+``ORDER - 1`` words.  From a state there is an arc for every word seen after it.  Any other word takes
+the failure arc to the state without its first word, down to the empty state, which has an arc for every
+known word and one for all others, as likely as all first sightings.  Weights are smoothed with a Dirichlet
+prior: a state seen ``n`` times gives its failure arc ``PRIOR / (n + PRIOR)``, little once the state is well
+known, and an arc used ``c`` times weighs ``(c + PRIOR * p) / (n + PRIOR)``, where ``p`` is the word's
+probability one state down.  So the probabilities after every state add up to one.
+
+A text is read once from left to right.  The state after a word is the longest sequence of last words that
+training has seen; the next word leaves it by failure arcs until an arc exists, and the weights on the way
+add up to the log-probability.
 
 The automaton grows with the corpus, so no machine holds it.  Documents are dealt into shards of
 bounded size, and each shard gets the counts of the whole corpus for the n-grams of its own texts
-(see ``shards``), and of the different words seen after its states: exactly the slice of the automaton that these texts run through.
+(see ``shards``): exactly the slice of the automaton that these texts run through.
 
 Tokens are words in lower case (ASCII letters only) and one end per text.  Words and n-grams are known
 by 64-bit hashes.
@@ -30,14 +34,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .shards import COUNTS, TOTALS, SpanHashes, add_up, add_up_marked, count_rows, mixed, own_totals
+from .shards import COUNTS, TOTALS, SpanHashes, add_up, count_rows, mixed, own_totals
 from .texts import text_or_empty
 
 ORDER = 3
-#: Taken from the count of every arc in favour of words not seen after its state.
-DISCOUNT = 0.6
-SHARD_TOKENS = 2_000_000
+#: Different words after a state, by how often it was seen: ``NEW_WORDS * n ** GROWTH`` (Heaps' law).
+NEW_WORDS, GROWTH = 1.0, 0.8
+SHARD_TOKENS = 1_000_000
 _END = np.uint64(1)
 
 
@@ -70,81 +73,54 @@ def _by_batch(texts: pa.ChunkedArray, rows: int = 512) -> tuple[np.ndarray, np.n
     return np.concatenate(found), np.concatenate(ends)
 
 
-def _grams(found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams in order, and for each order and token the place of the n-gram ending there.
-
-    Where a text has too few words before a token the place is -1.
-    """
+def _levels(found: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one word, two words and so on: the n-gram that ends at each token, and where there is one."""
     starts = np.concatenate([[0], ends[:-1] + 1])
     depth = np.arange(len(found)) - np.repeat(starts, np.diff(np.append(starts, len(found))))
-    levels, gram = [found], found
-    for order in range(1, ORDER):
-        gram = np.concatenate([found[:1], mixed(gram[:-1] + np.uint64(order)) ^ found[1:]])
-        levels.append(mixed(gram))
-    inside = np.stack([depth >= order for order in range(ORDER)])
-    keys, place = np.unique(np.stack(levels)[inside], return_inverse=True)
-    places = np.full(inside.shape, -1, np.int64)
-    places[inside] = place
-    return keys, places
+    gram = found
+    for order in range(ORDER):
+        if order:
+            gram = np.concatenate([found[:1], mixed(gram[:-1] + np.uint64(order)) ^ found[1:]])
+        yield mixed(gram), depth >= order
 
 
 def _list_grams(buckets: int):
+    """Lists a shard's distinct n-grams; each length has a range of buckets of its own."""
+
     def list_grams(shard: pa.Table) -> pa.Table:
         found, ends = _by_batch(shard.column("text"))
-        keys, places = _grams(found, ends)
         learn = np.repeat(shard.column("learn").to_numpy(), np.diff(ends, prepend=-1))
-        used = places[:, learn]
-        counts = np.bincount(used[used >= 0], minlength=len(keys))
-        return count_rows(shard.column("shard")[0].as_py(), keys, counts, buckets)
+        name, lists = shard.column("shard")[0].as_py(), []
+        for order, (grams, inside) in enumerate(_levels(found, ends)):
+            keys, place = np.unique(grams[inside], return_inverse=True)
+            counts = np.bincount(place[learn[inside]], minlength=len(keys))
+            lists.append(count_rows(name, keys, counts, buckets, order * (buckets + 1)))
+        return pa.concat_tables(lists)
 
     return list_grams
 
 
-def _is_state(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which n-grams are short enough for another word to follow."""
-    found = np.zeros(len(keys), bool)
-    short = places[:-1]
-    found[short[short >= 0]] = True
-    return found
-
-
-def _list_followers(buckets: int):
-    """Lists a shard's states with the number of n-grams marked here that lead on from them."""
-
-    def list_followers(shard: pa.Table, slices: pa.Table) -> pa.Table:
-        keys, places = _grams(*_by_batch(shard.column("text")))
-        state = np.full(len(keys), -1)
-        for level in range(1, ORDER):
-            at = np.flatnonzero(places[level] >= 0)
-            state[places[level][at]] = places[level - 1][at - 1]
-        marked = (own_totals(slices) & 1 == 1) & (state >= 0)
-        followers = np.bincount(state[marked], minlength=len(keys))
-        states = _is_state(keys, places)
-        return count_rows(shard.column("shard")[0].as_py(), keys[states], followers[states], buckets)
-
-    return list_followers
-
-
 def _traverse(train_tokens: int, known_words: int):
-    total, kinds = max(train_tokens, 1), known_words
-
     def traverse(shard: pa.Table, slices: pa.Table) -> pa.Table:
         found, ends = _by_batch(shard.column("text"))
-        keys, places = _grams(found, ends)
-        totals = own_totals(slices)
-        counts = totals[: len(keys)] >> 1
-        followers = np.zeros(len(keys), np.int64)
-        followers[_is_state(keys, places)] = totals[len(keys) :]
-        seen = np.where(places >= 0, counts[places], 0).astype(np.float64)
-        # Arcs of the empty state, then those of longer and longer states where the text has them.
-        unseen = DISCOUNT * kinds / total if kinds else 1.0
-        chance = np.where(seen[0] > 0, (seen[0] - DISCOUNT) / total, unseen)
-        for level in range(1, ORDER):
-            before = np.concatenate([[0], places[level - 1][:-1]])
-            state = np.where(places[level] >= 0, counts[before], 0)
-            failure = DISCOUNT * followers[before] * chance
-            arc = np.maximum(seen[level] - DISCOUNT, 0)
-            chance = np.where(state > 0, (arc + failure) / np.maximum(state, 1), chance)
+        totals, seen = own_totals(slices), []
+        for grams, inside in _levels(found, ends):
+            keys, place = np.unique(grams[inside], return_inverse=True)
+            counts = np.zeros(len(found))
+            counts[inside] = totals[: len(keys)][place]
+            totals = totals[len(keys) :]
+            seen.append(counts)
+        # The weight of the arc by which each token is reached from the state with no, one, ... words.
+        arc = np.where(seen[0] > 0, seen[0], known_words or 1) / (train_tokens + known_words or 1)
+        score = np.log10(arc)
+        for words in range(1, ORDER):
+            state = np.concatenate([[0], seen[words - 1][:-1]])
+            state[ends[:-1] + 1] = 0  # a text begins in the empty state
+            new = NEW_WORDS * np.maximum(state, 1) ** GROWTH
+            arc = (seen[words] + new * arc) / (state + new)
+            failure = np.log10(new / (state + new))
+            # A state without this arc is left by its failure arc; a sequence never seen is no state.
+            score = np.where(seen[words] > 0, np.log10(arc), score + failure)
         starts = np.concatenate([[0], ends[:-1] + 1])
         base = np.log10((seen[0] + 1) / (train_tokens + known_words + 1))
         return pa.table(
@@ -154,7 +130,7 @@ def _traverse(train_tokens: int, known_words: int):
                 "n_tokens": np.diff(ends, prepend=-1),
                 "n_known": np.add.reduceat((seen[0] > 0).astype(np.int64), starts),
                 "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(np.log10(chance), starts),
+                "score": np.add.reduceat(score, starts),
             }
         )
 
@@ -194,21 +170,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     sizes = words.agg(F.sum("learned"), F.count_if(F.col("learned") > 0), F.sum("read")).first()
     train_tokens, known_words, all_tokens = (int(n or 0) for n in sizes)
     shards = all_tokens // SHARD_TOKENS + 1
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)))
-    by_shard = dealt.groupBy("shard")
-    counts = materialize(
-        by_shard.applyInArrow(_list_grams(shards), COUNTS)
-        .groupBy("bucket")
-        .applyInArrow(add_up_marked, TOTALS)
-    )
-    followers = (
-        by_shard.cogroup(counts.groupBy("shard"))
-        .applyInArrow(_list_followers(shards), COUNTS)
-        .groupBy("bucket")
-        .applyInArrow(add_up, TOTALS)
-        .withColumn("bucket", F.col("bucket") + shards + 1)  # after all counts
-    )
-    scored = by_shard.cogroup(counts.unionByName(followers).groupBy("shard")).applyInArrow(
+    by_shard = texts.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards))).groupBy("shard")
+    counts = by_shard.applyInArrow(_list_grams(shards), COUNTS).groupBy("bucket").applyInArrow(add_up, TOTALS)
+    scored = by_shard.cogroup(counts.groupBy("shard")).applyInArrow(
         _traverse(train_tokens, known_words),
         f"id {dict(texts.dtypes)['id']}, learn boolean, n_tokens long, n_known long, base_score double, score double",
     )

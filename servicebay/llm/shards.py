@@ -71,13 +71,16 @@ def bucket_slices(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
     return list(zip(found.tolist(), begins.tolist(), [*begins[1:].tolist(), len(keys)]))
 
 
-def count_rows(shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
-    """A shard's list, as rows of ``COUNTS``."""
+def count_rows(shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int, first_bucket: int = 0) -> pa.Table:
+    """A shard's list, as rows of ``COUNTS``.
+
+    Several lists of one shard need ranges of ``buckets + 1`` bucket numbers each.
+    """
     own = bucket_slices(keys, buckets)
     return pa.table(
         {
             "shard": pa.array([shard] * len(own), pa.int64()),
-            "bucket": pa.array([b for b, _, _ in own], pa.int64()),
+            "bucket": pa.array([first_bucket + b for b, _, _ in own], pa.int64()),
             "keys": pa.array([squeeze_keys(keys[i:j]) for _, i, j in own], pa.binary()),
             "counts": pa.array([squeeze(counts[i:j]) for _, i, j in own], pa.binary()),
         }
@@ -96,23 +99,6 @@ def add_up(bucket: pa.Table) -> pa.Table:
     )
 
 
-def add_up_marked(bucket: pa.Table) -> pa.Table:
-    """Like :func:`add_up`, with totals doubled, and one added in a single list for each key that was counted.
-
-    By that mark the shards can say something about every key once.
-    """
-    keys = np.concatenate([expand_keys(k.as_py()) for k in bucket.column("keys")])
-    counts = [expand(c.as_py()) for c in bucket.column("counts")]
-    _, first, place = np.unique(keys, return_index=True, return_inverse=True)
-    totals = np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
-    marked = 2 * totals[place]
-    marked[first] += totals > 0
-    parts = np.split(marked, np.cumsum([len(c) for c in counts])[:-1])
-    return bucket.select(["shard", "bucket"]).append_column(
-        "counts", pa.array([squeeze(p) for p in parts], pa.binary())
-    )
-
-
 def own_totals(slices: pa.Table) -> np.ndarray:
     """A shard's totals in the order of its sorted keys."""
     order = np.argsort(slices.column("bucket").to_numpy())
