@@ -3,10 +3,10 @@
 The model is a weighted backoff automaton.  Its states are the word sequences seen in training, up to
 ``ORDER - 1`` words.  From a state there is an arc for every word seen after it.  Any other word takes
 the failure arc to the state without its first word, down to the empty state, which has an arc for every
-known word and one for all others, as likely as all first sightings.  Weights are smoothed with a Dirichlet
-prior: a state seen ``n`` times gives its failure arc ``PRIOR / (n + PRIOR)``, little once the state is well
-known, and an arc used ``c`` times weighs ``(c + PRIOR * p) / (n + PRIOR)``, where ``p`` is the word's
-probability one state down.  So the probabilities after every state add up to one.
+known word and one for all others, as likely as all first sightings.  A state seen ``n`` times gives its
+failure arc ``k / (n + k)``, where ``k`` is the number of different words to expect after so many sightings:
+little once the state is well known.  An arc used ``c`` times weighs ``(c + k * p) / (n + k)``, where ``p`` is
+the word's probability one state down.  So the probabilities after every state add up to one.
 
 A text is read once from left to right.  The state after a word is the longest sequence of last words that
 training has seen; the next word leaves it by failure arcs until an arc exists, and the weights on the way
@@ -16,8 +16,8 @@ The automaton grows with the corpus, so no machine holds it.  Documents are deal
 bounded size, and each shard gets the counts of the whole corpus for the n-grams of its own texts
 (see ``shards``): exactly the slice of the automaton that these texts run through.
 
-Tokens are words in lower case (ASCII letters only) and one end per text.  Words and n-grams are known
-by 64-bit hashes.
+Tokens are words in lower case (ASCII letters only) and one end per text.  Words are known by 64-bit
+hashes and n-grams by 56-bit ones.
 
 Defined cases: a null or empty text is its end alone; rows are scored one by one, and repeated rows
 count as often as they occur; without training texts every text has the log-probability 0; an empty
@@ -38,9 +38,9 @@ from .shards import COUNTS, TOTALS, SpanHashes, add_up, count_rows, mixed, own_t
 from .texts import text_or_empty
 
 ORDER = 3
-#: Different words after a state, by how often it was seen: ``NEW_WORDS * n ** GROWTH`` (Heaps' law).
-NEW_WORDS, GROWTH = 1.0, 0.8
-SHARD_TOKENS = 1_000_000
+#: Different words expected after a state seen ``n`` times: ``NEW_WORDS * n ** GROWTH`` (Heaps' law), at most ``MOST_NEW``.
+NEW_WORDS, GROWTH, MOST_NEW = 3.0, 0.8, 1000
+SHARD_TOKENS = 2_000_000
 _END = np.uint64(1)
 
 
@@ -81,7 +81,7 @@ def _levels(found: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, n
     for order in range(ORDER):
         if order:
             gram = np.concatenate([found[:1], mixed(gram[:-1] + np.uint64(order)) ^ found[1:]])
-        yield mixed(gram), depth >= order
+        yield mixed(gram) & ~np.uint64(0xFF), depth >= order
 
 
 def _list_grams(buckets: int):
@@ -116,7 +116,7 @@ def _traverse(train_tokens: int, known_words: int):
         for words in range(1, ORDER):
             state = np.concatenate([[0], seen[words - 1][:-1]])
             state[ends[:-1] + 1] = 0  # a text begins in the empty state
-            new = NEW_WORDS * np.maximum(state, 1) ** GROWTH
+            new = np.minimum(NEW_WORDS * np.maximum(state, 1) ** GROWTH, MOST_NEW)
             arc = (seen[words] + new * arc) / (state + new)
             failure = np.log10(new / (state + new))
             # A state without this arc is left by its failure arc; a sequence never seen is no state.

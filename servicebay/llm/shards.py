@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 COUNTS = "shard long, bucket long, keys binary, counts binary"
 TOTALS = "shard long, bucket long, counts binary"
@@ -47,12 +48,14 @@ class SpanHashes:
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Bytes of whole numbers, lowest bytes of all first, so that high zeros compress to nothing."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers, compressed with the lowest bytes of all first, so that high zeros take no room."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def expand(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def squeeze_keys(keys: np.ndarray) -> bytes:

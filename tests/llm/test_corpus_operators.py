@@ -155,18 +155,17 @@ def test_text_scores(documents, odd_documents, monkeypatch):
     texts = [([*WORDS.findall((r[1] or "").translate(lower)), None], r[0] is not None and r[0] % 3 > 0, r[0]) for r in odd_documents]
     words = Counter(w for t, learn, _ in texts if learn for w in t)
     grams = Counter(tuple(t[i : i + n]) for t, learn, _ in texts if learn for n in (1, 2, 3) for i in range(len(t) - n + 1))
-    followers = Counter(gram[:-1] for gram in grams)
     total, kinds = sum(words.values()), len(words)
     expected = []
     for tokens, learn, doc_id in texts:
         base = sum(math.log10((words[w] + 1) / (total + kinds + 1)) for w in tokens)
         score = 0.0
         for i, w in enumerate(tokens):
-            chance = (words[w] - backoff_lm.DISCOUNT) / total if words[w] else backoff_lm.DISCOUNT * kinds / total
+            chance = (words[w] or kinds) / (total + kinds)
             for state in (tuple(tokens[i - n : i]) for n in (1, 2) if n <= i):
-                if grams[state]:
-                    arc = max(grams[*state, w] - backoff_lm.DISCOUNT, 0)
-                    chance = (arc + backoff_lm.DISCOUNT * followers[state] * chance) / grams[state]
+                seen = grams[state]
+                new = min(backoff_lm.NEW_WORDS * seen**backoff_lm.GROWTH, backoff_lm.MOST_NEW)
+                chance = (grams[*state, w] + new * chance) / (seen + new) if seen else chance
             score += math.log10(chance)
         expected.append((-1 if doc_id is None else doc_id, learn, len(tokens), sum(words[w] > 0 for w in tokens), base, score))
     found = backoff_lm.score_texts(documents, F.col("doc_id") % 3 > 0)
@@ -175,7 +174,7 @@ def test_text_scores(documents, odd_documents, monkeypatch):
 
 
 def test_what_always_follows_becomes_near_certain(spark):
-    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("check the oil then check the brakes").alias("text"))
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("check the oil then check the brakes").alias("text"))
     row = backoff_lm.score_texts(docs, F.lit(True)).first()
     # Only the first word, two in eight, and twice the one after "check the", one in two, are open.
     assert row["score"] == pytest.approx(math.log10(2 / 8 / 2 / 2), abs=0.02)
