@@ -19,8 +19,10 @@ from . import (
     exact_dedup,
     language_id,
     near_duplicates,
+    quality_classifier,
     quality_votes,
     repeated_passages,
+    source_divergence,
     source_mix,
     token_store,
 )
@@ -130,3 +132,17 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a text is good, learned from the labels of two folds in three."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    weights = quality_classifier.learn_quality(docs, labels.filter(_fold(3) != 1), "quality")
+    scored = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), quality_classifier.quality_score(docs, weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's typical words."""
+    return source_divergence.source_divergence(_documents(spark, data_dir))

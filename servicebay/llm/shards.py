@@ -8,8 +8,11 @@ there are never more rows than keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 COUNTS = "shard long, bucket long, keys binary, counts binary"
@@ -107,3 +110,14 @@ def own_totals(slices: pa.Table) -> np.ndarray:
     order = np.argsort(slices.column("bucket").to_numpy())
     parts = [expand(slices.column("counts")[int(i)].as_py()) for i in order]
     return np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.int64)
+
+
+def by_size(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts have about ``size`` bytes together; a longer text is alone."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
