@@ -24,6 +24,7 @@ from . import (
     repeated_passages,
     source_divergence,
     source_mix,
+    token_alignment,
     token_store,
 )
 
@@ -146,3 +147,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and each source's typical words."""
     return source_divergence.source_divergence(_documents(spark, data_dir))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary cover every text."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    with open(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as file:
+        model = file.read()
+    return token_alignment.alignment_figures(_documents(spark, data_dir), ranks, model)

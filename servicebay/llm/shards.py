@@ -77,12 +77,15 @@ def bucket_slices(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
     return list(zip(found.tolist(), begins.tolist(), [*begins[1:].tolist(), len(keys)]))
 
 
-def count_rows(shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int, first_bucket: int = 0) -> pa.Table:
+def count_rows(
+    shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int, first_bucket: int = 0, together: int = 0
+) -> pa.Table:
     """A shard's list, as rows of ``COUNTS``.
 
-    Several lists of one shard need ranges of ``buckets + 1`` bucket numbers each.
+    Several lists of one shard need ranges of ``buckets + 1`` bucket numbers each.  Keys that differ only in
+    their lowest ``together`` bits share a bucket.
     """
-    own = bucket_slices(keys, buckets)
+    own = bucket_slices(keys >> np.uint64(together) << np.uint64(together), buckets)
     return pa.table(
         {
             "shard": pa.array([shard] * len(own), pa.int64()),
