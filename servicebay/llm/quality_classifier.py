@@ -143,7 +143,8 @@ def learn_quality(
         .repartition(1)
         .sortWithinPartitions("turn", F.xxhash64("turn", "order"), "label", "features.buckets")
     )
-    return np.frombuffer(turns.select("label", "features").mapInArrow(_learn, "weights binary").first()[0], "<f4")
+    learned = turns.select("label", "features").mapInArrow(_learn, "weights binary").first()
+    return np.frombuffer(learned[0], "<f4") if learned else np.zeros(BUCKETS + 1, np.float32)
 
 
 def quality_score(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> Column:

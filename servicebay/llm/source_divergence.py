@@ -6,7 +6,7 @@ the kept ones are found by iceberg refinement of their prefixes:
 
 1. Documents are packed into chunks once: the distinct terms of a chunk in byte order, and which of its
    documents has which term how often.
-2. Level by level, prefixes of 4, 8, 16, ... bytes are counted by distinct documents.  Those below the
+2. Level by level, prefixes of 8, 16, 32, ... bytes are counted by distinct documents.  Those below the
    threshold are dropped, and only terms that begin with a kept prefix go on.  The kept prefixes reach the
    tasks as a filter of fixed size; a prefix that it lets through by mistake fails the next count.
 3. When no kept prefix has a longer term, the prefixes are whole terms and their counts are exact.
@@ -37,10 +37,10 @@ from .texts import text_or_empty
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 CHUNK_BYTES = 1 << 23
-FIRST_PREFIX = 4
+FIRST_PREFIX = 8
 FILTER_BITS = 1 << 24
 #: Sources times terms in a block.
-BLOCK_CELLS = 1 << 22
+BLOCK_CELLS = 1 << 15
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -98,20 +98,23 @@ class _Chunk:
         self.langs, lang = np.unique(np.array(own["langs"].to_pylist(), object), return_inverse=True)
         self._lang = lang[self.doc]
 
-    def keys(self, lang: str, length: int) -> np.ndarray:
-        """For every term, a number for its prefix in this language."""
-        begin = self._ends - self.sizes
+    def keys(self, lang: str, length: int, terms: np.ndarray) -> np.ndarray:
+        """Numbers for the prefixes of some terms in this language."""
+        begin = (self._ends - self.sizes)[terms]
         name = np.frombuffer(lang.encode(), np.uint8)
         salt = SpanHashes(name).of(np.array([0]), np.array([len(name)]))
-        return mixed(self._hashes.of(begin, np.minimum(begin + length, self._ends)) ^ salt)
+        return mixed(self._hashes.of(begin, np.minimum(begin + length, self._ends[terms])) ^ salt)
 
     def running(self, kept: np.ndarray | None, length: int) -> Iterator[tuple[str, np.ndarray]]:
         """Each language with the places where one of its documents has a term that begins with a kept prefix."""
         for i, lang in enumerate(self.langs):
             at = np.flatnonzero(self._lang == i)
             if kept is not None:
-                bit = self.keys(lang, length) % np.uint64(FILTER_BITS)
-                passes = kept[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+                passes = np.zeros(len(self.terms), bool)
+                passes[self.term[at]] = True
+                used = np.flatnonzero(passes)
+                bit = self.keys(lang, length, used) % np.uint64(FILTER_BITS)
+                passes[used] = kept[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
                 at = at[passes[self.term[at]]]
             yield lang, at
 
@@ -135,13 +138,14 @@ def _count_prefixes(shared, length: int):
             first, longer = np.flatnonzero(new), np.zeros(new.sum(), bool)
             longer[prefix[chunk.sizes > length]] = True
             for lang, at in chunk.running(shared and shared.value, length // 2):
-                pairs = np.unique(prefix[chunk.term[at]] * len(chunk.sources) + chunk.doc[at])
-                found, docs = np.unique(pairs // len(chunk.sources), return_counts=True)
+                pairs = np.sort(prefix[chunk.term[at]] * len(chunk.sources) + chunk.doc[at])
+                distinct = pairs[np.diff(pairs, prepend=-1) > 0]
+                found, docs = np.unique(distinct // len(chunk.sources), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([lang] * len(found), pa.string()),
                         cut.take(pa.array(first[found])),
-                        pa.array(chunk.keys(lang, length)[first[found]].view(np.int64)),
+                        pa.array(chunk.keys(lang, length, first[found]).view(np.int64)),
                         pa.array(docs, pa.int64()),
                         pa.array(longer[found]),
                     ],
