@@ -4,12 +4,13 @@ Ranks, exact quantiles, top-fraction sums and seeded splits all need to know how
 many rows come before a row in some global order.  A window without
 ``partitionBy`` would move every row to one task, so instead:
 
-1. split the key space into ranges whose boundaries are taken, once, from a small
-   sample and written into the plan as literals (so reruns and lost tasks see the
-   same buckets);
-2. total the weights per range (one small aggregate, one row per range);
+1. partition the rows by ranges of the key and store them with the number of their
+   range (so reruns and lost tasks see the same ranges);
+2. total the weights per range (one small aggregate, one row with a number per range);
 3. run the running sum inside each range only, and add the range's offset.
 
+The plan is the same for any number of ranges.
+
 Ranges hold about ``rows_per_bucket`` rows each whatever the key distribution,
 because the order is total: a value shared by many rows is split by the remaining
 order columns.  Callers that rank values with ties first collapse them with a
@@ -30,7 +31,6 @@ OrderSpec = Sequence["str | tuple[str, bool]"]
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 #: A value held by more rows than this is joined to its rank apart from the others.
 HOT_VALUE_ROWS = 1_000_000
-_SAMPLES_PER_BUCKET = 64
 
 
 def _normalize(order: OrderSpec) -> list[tuple[str, bool]]:
@@ -41,77 +41,47 @@ def _sort_exprs(order: list[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _before_bound(order: list[tuple[str, bool]], types: dict, bound: tuple) -> Column:
-    """True when the row sorts strictly before ``bound`` in the lexicographic order."""
-    expr: Column | None = None
-    for (c, asc), v in reversed(list(zip(order, bound))):
-        lit = F.lit(v).cast(types[c])
-        lt = (F.col(c) < lit) if asc else (F.col(c) > lit)
-        expr = lt if expr is None else (lt | ((F.col(c) == lit) & expr))
-    assert expr is not None
-    return expr
-
-
-def _bucket_expr(order, types, bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Bucket index in [lo, hi] by binary search over ``bounds`` (depth log2 B)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(
-        _before_bound(order, types, bounds[mid]), _bucket_expr(order, types, bounds, lo, mid)
-    ).otherwise(_bucket_expr(order, types, bounds, mid + 1, hi))
-
-
 def prefix_sums(
     df: DataFrame,
     order: OrderSpec,
     weight: str | None = None,
     out: str = "before",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    seed: int = 42,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``weight`` (1 per row if None) over all rows strictly
     before each row in ``order``.
 
     ``order`` lists columns, each a name (ascending) or ``(name, ascending)``.  It
     must be total over non-null keys: no two rows may agree on every order column.
-    The result does not depend on partitioning.  Runs a count, a sample and a
-    per-range total before the final plan; pass a materialized input.
+    The result does not depend on partitioning.  Runs a count, and above one bucket
+    of rows stores them by range, before the final plan; pass a materialized input.
     """
     spec = _normalize(order)
-    types = {f.name: f.dataType for f in df.schema.fields}
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    n = df.count()
-    buckets = max(1, -(-n // max(1, rows_per_bucket)))
-    bounds: list[tuple] = []
-    if buckets > 1:
-        fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / n)
-        sample = (
-            df.select(*[c for c, _ in spec])
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
-            .orderBy(*_sort_exprs(spec))
-            .collect()
-        )
-        step = len(sample) / buckets
-        for i in range(1, buckets):
-            b = tuple(sample[int(i * step)])
-            if (not bounds or b != bounds[-1]) and all(v is not None for v in b):
-                bounds.append(b)
-    if bounds:
-        tagged = df.withColumn("_bucket", _bucket_expr(spec, types, bounds, 0, len(bounds)))
-        totals = dict(tagged.groupBy("_bucket").agg(F.sum(w).alias("_t")).collect())
-        offsets, running = [], 0
-        for b in range(len(bounds) + 1):
-            offsets.append(running)
-            running += int(totals.get(b) or 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
+    buckets = max(1, -(-df.count() // max(1, rows_per_bucket)))
+    if buckets == 1:
+        tagged, offset = df.withColumn("_bucket", F.lit(0)), F.lit(0).cast("long")
     else:
-        tagged = df.withColumn("_bucket", F.lit(0))
-        offset = F.lit(0).cast("long")
+        ranges = df.repartitionByRange(buckets, *_sort_exprs(spec))
+        tagged = materialize(ranges.withColumn("_bucket", F.spark_partition_id()))
+        offset = _offsets(tagged, w, buckets)[F.col("_bucket")]
     win = Window.partitionBy("_bucket").orderBy(*_sort_exprs(spec)).rowsBetween(Window.unboundedPreceding, -1)
     return tagged.withColumn(out, F.coalesce(F.sum(w).over(win), F.lit(0).cast("long")) + offset).drop("_bucket")
 
 
+def _offsets(tagged: DataFrame, weight: Column, buckets: int) -> Column:
+    """The weight before each bucket: an array, in one row, as a scalar subquery."""
+    totals = tagged.groupBy(F.col("_bucket").alias("id")).agg(F.sum(weight).alias("_t"))
+    every = tagged.sparkSession.range(buckets).join(totals, "id", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("id", F.coalesce("_t", F.lit(0)).alias("t"))))
+    running = F.aggregate(
+        in_order,
+        F.array(F.lit(0).cast("long")),
+        lambda before, own: F.array_append(before, F.element_at(before, -1) + own["t"]),
+    )
+    return every.agg(running.alias("offsets")).scalar()
+
+
 def value_counts_ranked(
     df: DataFrame, value: str, group: Sequence[str] = (), counted: str | None = None, **kw
 ) -> DataFrame:

@@ -17,6 +17,8 @@ from .ordering import average_percentile_rank, interpolated_quantiles, prefix_su
 SPEND_WEIGHT = 0.6
 VISIT_WEIGHT = 0.4
 TIER_QUANTILES = (0.5, 0.8)
+#: What the score ranks customers by.
+RANKED = ("total_spend", "total_visits")
 
 
 def percentile_ranks(features: DataFrame, **kw) -> DataFrame:
@@ -167,16 +169,35 @@ def segment_listing(segments: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_spend").desc(), F.col("Customer_ID").asc())
 
 
-def approx_tier_edges(scored: DataFrame, quantiles=TIER_QUANTILES, accuracy: int = 10_000) -> DataFrame:
-    """Approximate score edges for very many customers: one pass, no global sort.
+def approx_tier_edges(features: DataFrame, quantiles=TIER_QUANTILES, accuracy: int = 10_000) -> DataFrame:
+    """Score edges for very many customers without a global sort; each is a score that occurs.
 
-    ``percentile_approx`` keeps a bounded sketch per partition; relative rank error
-    is about 1 / ``accuracy``.
+    Sketched ranks give every customer an approximate score, and a sketch of these the approximate edges.
+    The customer nearest to an edge stands for it.  Its exact score follows from how many customers
+    spend and visit less than it does, and how many as much, counted in one pass.  ``percentile_approx`` keeps a
+    bounded sketch per partition; the relative rank error is about 1 / ``accuracy`` for the edge and that
+    of :func:`approx_percentile_ranks` for the score.
     """
-    return scored.agg(
+    scored = ltv_score(approx_percentile_ranks(features))
+    names = [f"edge_{int(round(q * 100))}" for q in quantiles]
+    edges = scored.agg(
+        F.struct(*[F.percentile_approx("ltv_score", float(q), accuracy).alias(n) for n, q in zip(names, quantiles)]).alias("e")
+    ).scalar()
+    nearest = scored.agg(
+        F.struct(
+            *[
+                F.min_by(F.struct(*RANKED), F.struct(F.abs(F.col("ltv_score") - edges[n]), *RANKED)).alias(n)
+                for n in names
+            ]
+        ).alias("n")
+    ).scalar()
+
+    def rank(name: str, column: str) -> Column:
+        own = nearest[name][column]
+        below, level = F.count_if(F.col(column) < own), F.count_if(F.col(column) == own)
+        return (below + (level + 1) / 2) / F.count(column)
+
+    return features.agg(
         F.count(F.lit(1)).alias("customers"),
-        *[
-            F.percentile_approx("ltv_score", float(q), accuracy).alias(f"edge_{int(round(q * 100))}")
-            for q in quantiles
-        ],
+        *[(F.lit(SPEND_WEIGHT) * rank(n, RANKED[0]) + F.lit(VISIT_WEIGHT) * rank(n, RANKED[1])).alias(n) for n in names],
     )

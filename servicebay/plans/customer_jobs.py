@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..operators.customers import churn_rate as churn_rate_of
 from ..operators.customers import customer_features, customer_profile as profile_of
 from ..operators.segments import (
-    approx_percentile_ranks,
     approx_tier_edges,
     assign_tiers,
     ltv_score,
@@ -75,7 +74,7 @@ def ltv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ltv_tier_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier edges from sketches alone: neither ranks nor edges need a sort."""
-    return approx_tier_edges(ltv_score(approx_percentile_ranks(features_table(spark, data_dir))))
+    return approx_tier_edges(features_table(spark, data_dir))
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -14,6 +15,7 @@ from servicebay.operators.ordering import (
     order_statistics,
     prefix_sums,
 )
+from servicebay.operators.segments import approx_tier_edges, ltv_score, percentile_ranks
 
 
 def test_prefix_sums_many_buckets_match_brute_force(spark):
@@ -67,3 +69,16 @@ def test_average_percentile_rank(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([50.0, 200.0, 200.0, 500.0, 600.0, None])], "i int, v double")
     got = [r["p"] for r in average_percentile_rank(df, "v", "p").orderBy("i").collect()]
     assert got == [0.2, 0.5, 0.5, 0.8, 1.0, None]
+
+
+def test_approximate_edges_are_scores_even_with_ties(spark):
+    # 1,003 made-up customers, a tenth of them level with each other in the middle.
+    rnd = random.Random(5)
+    rows = [(rnd.random() * 1000, rnd.randint(1, 40)) for _ in range(903)] + [(500.0, 20)] * 100
+    features = spark.createDataFrame(rows, "total_spend double, total_visits long")
+    scores = sorted(r["ltv_score"] for r in ltv_score(percentile_ranks(features)).collect())
+    found = approx_tier_edges(features).first()
+    assert found["customers"] == len(scores)
+    for q, edge in ((0.5, found["edge_50"]), (0.8, found["edge_80"])):
+        low, high = math.floor((q - 0.01) * (len(scores) - 1)), math.ceil((q + 0.01) * (len(scores) - 1))
+        assert scores[low] <= edge <= scores[high]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from servicebay.operators.ordering import value_counts_ranked
+from pyspark.sql import functions as F
+
+from servicebay.operators.ordering import prefix_sums, value_counts_ranked
 from servicebay.plans import report_jobs
 from servicebay.plans.inputs import features_table
 from servicebay.plans.inputs import visit_exports
@@ -34,3 +36,9 @@ def test_ranks_do_not_use_single_partition_windows(spark, small_dir):
 def test_reports_are_partial_aggregates(spark, small_dir):
     plan = _plan(report_jobs.monthly_visit_volume(spark, small_dir))
     assert "partial_count" in plan
+
+
+def test_the_plan_does_not_grow_with_the_number_of_ranges(spark):
+    rows = spark.range(1000).select("id", (F.col("id") % 7).alias("g"))
+    few, many = (_plan(prefix_sums(rows, ["g", "id"], rows_per_bucket=n)) for n in (100, 1))
+    assert abs(len(few) - len(many)) < 100
