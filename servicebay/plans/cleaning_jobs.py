@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_flag, parse_money, parse_plain_number, parse_visit_date
 from ..functions.text import normalize_category
 from ..operators.cleaning import clean_visits, numeric_medians, rejected_lines
+from ..operators.typos import category_corrections, correct_categories, value_counts
 from ..schema import CATEGORY_COLUMNS, CLEAN_VISIT_SCHEMA, FLAG_COLUMNS, MEASURE_COLUMNS, MONEY_COLUMNS
-from ..session import stage_path
+from ..session import materialize, stage_path
 from ..sources.exports import distinct_lines
 from ..sources.stage import read_stage_table, write_stage_table
 from .inputs import cleaned_visits, visit_exports, visit_lines
@@ -98,3 +99,11 @@ def stage_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     back = read_stage_table(spark, path, CLEAN_VISIT_SCHEMA)
     absent = read_stage_table(spark, stage_path(spark, data_dir, "never_written_stage"), CLEAN_VISIT_SCHEMA, optional=True)
     return back.unionByName(absent)
+
+
+def correct_category_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt categories and what they stand for; writes the cleaned visits with the corrections applied."""
+    found = materialize(category_corrections(value_counts(normalize_categories(spark, data_dir), CATEGORY_COLUMNS)))
+    corrected = correct_categories(cleaned_visits(spark, data_dir), found)
+    write_stage_table(corrected.select(*CLEAN_VISIT_SCHEMA.names), stage_path(spark, data_dir, "corrected_visits"))
+    return found

@@ -21,17 +21,23 @@ def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_files(spark.read.parquet(table_path(data_dir, "csv_exports")))
 
 
-def run_csv_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans all waiting exports, writes every stage table and returns the tier summary.
+def waiting_lines(files: DataFrame) -> DataFrame:
+    """The records of waiting uploads in the layout of landed lines.
 
-    The upload and the record number take the place of the loader's file and line number.  Another
-    run overwrites every table.
+    The upload and the record number take the place of the loader's file and line number.
     """
-    files = spark.read.parquet(table_path(data_dir, "csv_exports"))
-    records = parse_csv_files(files, keep=("upload_id", "received_at")).select(
+    return parse_csv_files(files, keep=("upload_id", "received_at")).select(
         F.col("upload_id").alias("file_id"), F.col("record_no").alias("line_no"), "received_at", *VISIT_TEXT_COLUMNS
     )
 
+
+def run_csv_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans all waiting exports, writes every stage table and returns the tier summary.
+
+    Another run overwrites every table.
+    """
+    records = waiting_lines(spark.read.parquet(table_path(data_dir, "csv_exports")))
+
     def stage(name: str, table: DataFrame, schema) -> DataFrame:
         path = stage_path(spark, data_dir, f"csv/{name}")
         write_stage_table(table, path)

@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.customers import churn_rate as churn_rate_of
-from ..operators.customers import customer_features, customer_profile as profile_of
+from ..operators.cleaning import clean_visits
+from ..operators.customers import (
+    churn_label,
+    churn_rate as churn_rate_of,
+    customer_features,
+    customer_profile as profile_of,
+    date_bounds,
+    tenure_recency as tenure_recency_of,
+    visit_dates,
+)
+from ..operators.exports import current_versions, with_precedence
+from ..operators.retention import retention_curves as retention_curves_of
+from ..operators.returns import link_return_visits as link_return_visits_of
 from ..operators.segments import (
     approx_tier_edges,
     assign_tiers,
@@ -19,10 +30,19 @@ from ..operators.segments import (
     top_revenue_share as top_revenue_share_of,
 )
 from ..operators.splits import stratified_split
-from ..schema import CHURN_FEATURES, CUSTOMER_FEATURE_SCHEMA, SEGMENT_SCHEMA
+from ..schema import CHURN_FEATURES, CUSTOMER_FEATURE_SCHEMA, KEY_COLUMNS, SEGMENT_SCHEMA
 from ..session import materialize, stage_path
 from ..sources.stage import read_stage_table, write_stage_table
-from .inputs import PROFILE_COLUMNS, churn_table, cleaned_visits, features_table, segments_table
+from .inputs import (
+    PROFILE_COLUMNS,
+    RECENCY_COLUMNS,
+    churn_table,
+    cleaned_visits,
+    export_files,
+    features_table,
+    segments_table,
+    visit_exports,
+)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +121,18 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_listing_of(segments_table(spark, data_dir))
+
+
+def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers of each first year stay."""
+    visits = materialize(cleaned_visits(spark, data_dir, RECENCY_COLUMNS))
+    bounds = date_bounds(visits)
+    return retention_curves_of(materialize(churn_label(tenure_recency_of(visit_dates(visits), bounds), bounds)))
+
+
+def link_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return visit with the visit it follows, over the current version of every job card."""
+    columns = ["Job_Card_No", *KEY_COLUMNS, "Vehicle_Type", "Return_Visit"]
+    lines = visit_exports(spark, data_dir).select("file_id", "line_no", *columns)
+    current = current_versions(with_precedence(lines, export_files(spark, data_dir)))
+    return link_return_visits_of(materialize(clean_visits(current.select(*columns))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.change_points import demand_change_points as change_points_of
 from ..operators.timeseries import (
     SERIES_COLUMNS,
     calendar_features as calendar_of,
@@ -65,3 +66,8 @@ def service_type_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     series = series_table(spark, data_dir)
     return demand_features(series, collect_vocabulary(type_vocabulary(series)))
+
+
+def demand_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of weeks with a constant level of demand, per service type."""
+    return change_points_of(_grid(spark, data_dir))

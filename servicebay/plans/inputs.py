@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.cleaning import clean_visits, collect_medians, impute_with, numeric_medians
+from ..operators.cleaning import clean_service_records, clean_visits, collect_medians, impute_with, numeric_medians
 from ..operators.customers import churn_label, customer_features, date_bounds, tenure_recency, visit_dates
 from ..operators.segments import segment_customers
 from ..operators.timeseries import demand_series
@@ -97,6 +97,11 @@ def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(customer_features(cleaned_visits(spark, data_dir, PROFILE_COLUMNS)))
 
 
+def features_of_lines(lines: DataFrame) -> DataFrame:
+    """Materialized customer features of some landed lines, with medians and churn threshold of their own."""
+    return materialize(customer_features(clean_service_records(materialize(lines.select(*PROFILE_COLUMNS)))))
+
+
 def segments_of(visits: DataFrame) -> DataFrame:
     """Materialized customer segments (features, LTV score and tier) of cleaned visits."""
     return materialize(segment_customers(materialize(customer_features(visits))))

@@ -165,7 +165,10 @@ def forecast_next_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: features array (nulls as 0), label and ``is_test``, materialized."""
-    feats = features_table(spark, data_dir)
+    return churn_rows(features_table(spark, data_dir))
+
+
+def churn_rows(feats: DataFrame) -> DataFrame:
     split = stratified_split(feats, "churned")
     vector = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in CHURN_FEATURES])
     return materialize(

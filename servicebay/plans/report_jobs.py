@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
+from ..operators.calibration import calibrate_scores
 from ..operators.cleaning import clean_visits
 from ..schema import NUMERIC_COLUMNS
 from ..sources.exports import table_path
-from .inputs import PROFILE_COLUMNS, cleaned_visits, segments_of, segments_table, visit_exports
+from .inputs import PROFILE_COLUMNS, churn_table, cleaned_visits, segments_of, segments_table, visit_exports
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,12 @@ def churn_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.score_drift(scores, segments_table(spark, data_dir))
 
 
+def calibrate_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the customers with a stored score left, run by run."""
+    scores = spark.read.parquet(table_path(data_dir, "churn_scores"))
+    return calibrate_scores(scores, churn_table(spark, data_dir))
+
+
 def approx_cost_medians(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate medians of the six numeric columns over kept lines, in one pass.
 
