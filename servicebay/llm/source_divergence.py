@@ -31,12 +31,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .shards import SpanHashes, by_size, mixed
+from .shards import COUNTS, SpanHashes, by_size, count_rows, expand, expand_keys, mixed, squeeze
 from .texts import text_or_empty
 
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
+#: Counts are added up in one bucket of terms for so many chunks.
+CHUNKS_PER_BUCKET = 8
 FIRST_PREFIX = 8
 FILTER_BITS = 1 << 24
 #: Sources times terms in a block.
@@ -102,7 +104,7 @@ class _Chunk:
         """Numbers for the prefixes of some terms in this language."""
         begin = (self._ends - self.sizes)[terms]
         name = np.frombuffer(lang.encode(), np.uint8)
-        salt = SpanHashes(name).of(np.array([0]), np.array([len(name)]))
+        salt = mixed(SpanHashes(name).of(np.array([0]), np.array([len(name)])))
         return mixed(self._hashes.of(begin, np.minimum(begin + length, self._ends[terms])) ^ salt)
 
     def running(self, kept: np.ndarray | None, length: int) -> Iterator[tuple[str, np.ndarray]]:
@@ -125,10 +127,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
             yield _Chunk(batch, row)
 
 
-def _count_prefixes(shared, length: int):
+#: Added to a prefix's documents where it has a longer term; no count of documents is that large.
+_LONGER = 1 << 40
+
+
+def _list_prefixes(shared, length: int, buckets: int):
     """Documents per prefix of ``length`` bytes, for terms whose shorter prefix was kept."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             if not len(chunk.terms):
                 continue
@@ -137,28 +143,41 @@ def _count_prefixes(shared, length: int):
             prefix = np.cumsum(new) - 1
             first, longer = np.flatnonzero(new), np.zeros(new.sum(), bool)
             longer[prefix[chunk.sizes > length]] = True
+            keys, counts = [], []
             for lang, at in chunk.running(shared and shared.value, length // 2):
                 pairs = np.sort(prefix[chunk.term[at]] * len(chunk.sources) + chunk.doc[at])
                 distinct = pairs[np.diff(pairs, prepend=-1) > 0]
                 found, docs = np.unique(distinct // len(chunk.sources), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(found), pa.string()),
-                        cut.take(pa.array(first[found])),
-                        pa.array(chunk.keys(lang, length, first[found]).view(np.int64)),
-                        pa.array(docs, pa.int64()),
-                        pa.array(longer[found]),
-                    ],
-                    ["lang", "prefix", "key", "docs", "longer"],
-                )
+                keys.append(chunk.keys(lang, length, first[found]))
+                counts.append(docs + _LONGER * longer[found])
+            keys, counts = np.concatenate(keys), np.concatenate(counts)
+            order = np.argsort(keys)
+            yield from count_rows(0, keys[order], counts[order], buckets).to_batches()
+
+    return list_prefixes
+
 
-    return count
+def _keep(least: int):
+    """The prefixes of a bucket that enough documents have."""
+
+    def keep(bucket: pa.Table) -> pa.Table:
+        keys = np.concatenate([expand_keys(k.as_py()) for k in bucket.column("keys")])
+        counts = np.concatenate([expand(c.as_py()) for c in bucket.column("counts")]).astype(np.int64)
+        order = np.argsort(keys, kind="stable")
+        found, begin = np.unique(keys[order], return_index=True)
+        docs, longer = (np.add.reduceat(c[order], begin) for c in (counts % _LONGER, counts // _LONGER))
+        kept = docs >= least
+        return pa.table({"key": found[kept].view(np.int64), "longer": longer[kept] > 0})
+
+    return keep
 
 
 def _filter_of(kept: DataFrame):
     """The kept prefixes as one bit each of a table of fixed size, sent to all tasks."""
     words = (
-        kept.select(F.floor(F.pmod("key", F.lit(FILTER_BITS)) / 64).alias("word"), F.expr("shiftleft(1L, int(pmod(key, 64L)))").alias("bit"))
+        kept.select(
+            F.floor(F.pmod("key", F.lit(FILTER_BITS)) / 64).alias("word"), F.expr("shiftleft(1L, int(pmod(key, 64L)))").alias("bit")
+        )
         .groupBy("word")
         .agg(F.bit_or("bit").alias("bits"))
         .toArrow()
@@ -168,42 +187,85 @@ def _filter_of(kept: DataFrame):
     return kept.sparkSession.sparkContext.broadcast(table)
 
 
-def _kept_terms(chunks: DataFrame, least: int) -> tuple[DataFrame, object, int]:
-    """``lang`` and ``term`` of all kept terms, and the filter and prefix length that let them through."""
+def _kept_terms(chunks: DataFrame, buckets: int, least: int) -> tuple[DataFrame, object, int]:
+    """``key`` of all kept terms, and the filter and prefix length that let them through."""
     shared, length = None, FIRST_PREFIX
     while True:
         kept = materialize(
-            chunks.mapInArrow(_count_prefixes(shared, length), "lang string, prefix binary, key long, docs long, longer boolean")
-            .groupBy("lang", "prefix", "key")
-            .agg(F.sum("docs").alias("docs"), F.max("longer").alias("longer"))
-            .filter(F.col("docs") >= least)
+            chunks.mapInArrow(_list_prefixes(shared, length, buckets), COUNTS)
+            .groupBy("bucket")
+            .applyInArrow(_keep(least), "key long, longer boolean")
         )
         shared = _filter_of(kept)
         if kept.filter("longer").isEmpty():
-            return kept.select("lang", F.col("prefix").cast("string").alias("term")), shared, length
+            return kept.select("key"), shared, length
         length *= 2
 
 
-def _count_terms(shared, length: int):
-    """Occurrences of the remaining terms by language and source."""
+_SENT = "lang string, bucket long, terms array<binary>, keys binary, sources array<string>, source binary, term binary, times binary"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _send_terms(shared, length: int, buckets: int):
+    """A chunk's occurrences of the remaining terms by source, packed by language and bucket of terms."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             names, source = np.unique(np.array(chunk.sources, object), return_inverse=True)
             for lang, at in chunk.running(shared.value, length):
-                pairs, place = np.unique(source[chunk.doc[at]] * len(chunk.terms) + chunk.term[at], return_inverse=True)
+                used = np.unique(chunk.term[at])
+                keys = chunk.keys(lang, length, used)
+                order = np.argsort(keys % np.uint64(buckets), kind="stable")
+                used, keys = used[order], keys[order]
+                rank = np.zeros(len(chunk.terms), np.int64)
+                rank[used] = np.arange(len(used))
+                pairs, place = np.unique(rank[chunk.term[at]] * len(names) + source[chunk.doc[at]], return_inverse=True)
                 times = np.bincount(place, weights=chunk.times[at], minlength=len(pairs)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(pairs), pa.string()),
-                        pa.array(names[pairs // max(len(chunk.terms), 1)], pa.string()),
-                        chunk.terms.take(pa.array(pairs % max(len(chunk.terms), 1))).cast(pa.string()),
-                        pa.array(times),
-                    ],
-                    ["lang", "source", "term", "times"],
-                )
-
-    return count
+                term, of_source = np.divmod(pairs, len(names))
+                found, begin = np.unique(keys % np.uint64(buckets), return_index=True)
+                for bucket, i, j in zip(found.tolist(), begin.tolist(), [*begin[1:].tolist(), len(used)]):
+                    own = slice(*np.searchsorted(term, [i, j]))
+                    row = {
+                        "lang": lang,
+                        "bucket": bucket,
+                        "terms": chunk.terms.take(pa.array(used[i:j])),
+                        "keys": keys[i:j].tobytes(),
+                        "sources": names.tolist(),
+                        "source": squeeze(of_source[own]),
+                        "term": squeeze(term[own] - i),
+                        "times": squeeze(times[own]),
+                    }
+                    types = [pa.string(), pa.int64(), pa.list_(pa.binary()), pa.binary(), pa.list_(pa.string())] + 3 * [pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
+
+    return send
+
+
+def _add_terms(bucket: pa.Table) -> pa.Table:
+    """Occurrences in the whole corpus, by source and term."""
+    terms = pa.chunked_array([t.values for t in bucket.column("terms")]).combine_chunks().dictionary_encode()
+    names = pa.chunked_array([s.values for s in bucket.column("sources")]).combine_chunks().dictionary_encode()
+    keys = np.zeros(len(terms.dictionary), np.int64)
+    keys[terms.indices.to_numpy()] = np.frombuffer(b"".join(bucket.column("keys").to_pylist()), np.int64)
+
+    def places(column: str, lists: str, coded: pa.DictionaryArray) -> np.ndarray:
+        sizes = [len(v) for v in bucket.column(lists)]
+        before = np.cumsum([0, *sizes[:-1]])
+        own = [expand(v.as_py()).astype(np.int64) + b for v, b in zip(bucket.column(column), before)]
+        return coded.indices.to_numpy()[np.concatenate(own)].astype(np.int64)
+
+    pairs = places("source", "sources", names) * len(keys) + places("term", "terms", terms)
+    found, place = np.unique(pairs, return_inverse=True)
+    times = np.bincount(place, weights=np.concatenate([expand(t.as_py()) for t in bucket.column("times")]))
+    source, term = np.divmod(found, len(keys))
+    return pa.table(
+        {
+            "lang": pa.array([bucket.column("lang")[0].as_py()] * len(found), pa.string()),
+            "source": names.dictionary.take(pa.array(source)),
+            "term": terms.dictionary.take(pa.array(term)).cast(pa.string()),
+            "key": keys[term],
+            "times": times.astype(np.int64),
+        }
+    )
 
 
 def _likelihood(times: Column | str, total: str, kinds: str) -> Column:
@@ -252,14 +314,16 @@ def source_divergence(
         text_or_empty(lang_col).alias("lang"), text_or_empty(source_col).alias("source"), text_or_empty(text_col).alias("text")
     )
     chunks = materialize(rows.mapInArrow(_pack, _CHUNK))
-    kept, shared, length = _kept_terms(chunks, least_documents)
+    buckets = chunks.count() // CHUNKS_PER_BUCKET + 1
+    kept, shared, length = _kept_terms(chunks, buckets, least_documents)
     counts = materialize(
-        chunks.mapInArrow(_count_terms(shared, length), "lang string, source string, term string, times long")
-        .groupBy("lang", "source", "term")
-        .agg(F.sum("times").alias("times"))
-        .join(kept, ["lang", "term"])
+        chunks.mapInArrow(_send_terms(shared, length, buckets), _SENT)
+        .groupBy("lang", "bucket")
+        .applyInArrow(_add_terms, "lang string, source string, term string, key long, times long")
+        .join(kept, "key")
+        .drop("key")
     )
-    kinds = kept.groupBy("lang").agg(F.count("*").alias("kinds"))
+    kinds = counts.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("kinds"))
     totals = counts.groupBy("lang", "source").agg(F.sum("times").alias("total"))
     groups = materialize(
         rows.select("lang", "source").distinct().join(kinds, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0)

@@ -105,6 +105,14 @@ def test_long_shared_beginnings_are_told_apart(spark):
     assert {tuple(r) for r in found.collect()} == _divergence_by_hand(rows, 4, 50)
 
 
+def test_terms_that_are_names_of_languages(spark):
+    rows = [(i, ["de de en", "en", "de"][i % 3], ["de", "en"][i % 2], "ab"[i % 4 < 2]) for i in range(40)] + [(99, "en", "de", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for least in (12, 13, 14):
+        found = source_divergence.source_divergence(docs, least_documents=least)
+        assert {tuple(r) for r in found.collect()} == _divergence_by_hand(rows, least, 50)
+
+
 # ------------------------------------------------------------------ token alignment
 
 
