@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +49,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
-_CHUNK = (
-    "langs array<string>, sources array<string>, terms array<binary>, "
-    "term array<int>, doc array<int>, times array<int>"
-)
+_CHUNK = "langs array<string>, sources array<string>, terms binary, sizes binary, term binary, doc binary, times binary"
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,41 +61,46 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.flatnonzero(np.diff(letter, prepend=False))
             begin, end = edges[::2], edges[1::2]
             doc = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), begin, "right")
-            offsets = np.concatenate([[0], np.cumsum(end - begin)]).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[letter]])]
-            found = pa.Array.from_buffers(pa.binary(), len(begin), buffers).dictionary_encode()
+            found = _binary_array(_LOWER[data[letter]], end - begin).dictionary_encode()
             order = pc.sort_indices(found.dictionary)
             place = np.empty(len(order), np.int64)
             place[order.to_numpy()] = np.arange(len(order))
             pairs, times = np.unique(place[found.indices.to_numpy()] * len(rows) + doc, return_counts=True)
-            values = [
-                rows.column("lang").to_pylist(),
-                rows.column("source").to_pylist(),
-                found.dictionary.take(order),
-                pairs // len(rows),
-                pairs % len(rows),
-                times,
+            terms = found.dictionary.take(order)
+            term, of_doc = np.divmod(pairs, len(rows))
+            packed = [
+                zstandard.compress(b"".join(terms.to_pylist()), 1),
+                *map(squeeze, (pc.binary_length(terms).to_numpy(), term, of_doc, times)),
             ]
-            types = [pa.string(), pa.string(), pa.binary(), pa.int32(), pa.int32(), pa.int32()]
-            names = [field.split()[0] for field in _CHUNK.split(", ")]
-            lists = [pa.array(v, t) if not isinstance(v, pa.Array) else v for v, t in zip(values, types)]
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists], names
+                [
+                    *[pa.array([rows.column(c).to_pylist()], pa.list_(pa.string())) for c in ("lang", "source")],
+                    *[pa.array([column], pa.binary()) for column in packed],
+                ],
+                [field.split()[0] for field in _CHUNK.split(", ")],
             )
 
 
+def _binary_array(data: np.ndarray | bytes, sizes: np.ndarray) -> pa.Array:
+    """Strings of bytes that lie end to end."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 class _Chunk:
     """One packed chunk, and which of its terms are still in the running."""
 
     def __init__(self, batch: pa.RecordBatch, row: int):
-        own = {name: batch.column(name)[row].values for name in batch.schema.names}
-        self.terms = own["terms"]
-        self.sources = own["sources"].to_pylist()
-        self.term, self.doc, self.times = (own[name].to_numpy() for name in ("term", "doc", "times"))
-        self.sizes = pc.binary_length(self.terms).to_numpy()
-        self._ends = np.cumsum(self.sizes, dtype=np.int64)
-        self._hashes = SpanHashes(np.frombuffer(b"".join(self.terms.to_pylist()), np.uint8))
-        self.langs, lang = np.unique(np.array(own["langs"].to_pylist(), object), return_inverse=True)
+        own = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
+        self.sources = own["sources"]
+        self.sizes, self.term, self.doc, self.times = (
+            expand(own[name]).astype(np.int64) for name in ("sizes", "term", "doc", "times")
+        )
+        spelled = zstandard.decompress(own["terms"])
+        self.terms = _binary_array(spelled, self.sizes)
+        self._ends = np.cumsum(self.sizes)
+        self._hashes = SpanHashes(np.frombuffer(spelled, np.uint8))
+        self.langs, lang = np.unique(np.array(own["langs"], object), return_inverse=True)
         self._lang = lang[self.doc]
 
     def keys(self, lang: str, length: int, terms: np.ndarray) -> np.ndarray:
