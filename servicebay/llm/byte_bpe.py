@@ -160,10 +160,11 @@ def encode_documents(
     ids_col: str = "token_ids",
     pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
-    """Adds the ids of every whole text as ``ids_col``.
+    """Adds the ids of every whole text as ``ids_col``, in place of a column that already has this name.
 
     Equal long texts are encoded once; texts within one chunk stay in their partition.
     """
+    docs = docs.drop(ids_col)
     length = F.length(text_or_empty(text_col))
     short = docs.filter(length <= CHUNK_CHARS).withColumn(ids_col, encode_text(ranks, text_col, pattern))
     key = unused_name(docs, "text_key")
