@@ -36,10 +36,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, in place of its text."""
+    """Every document of the mix with ``token_ids`` and ``n_tokens`` in place of its text.
+
+    Columns of these two names that the documents bring along are replaced; all others stay.
+    """
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = byte_bpe.encode_documents(docs, ranks)
-    return encoded.drop("text", "n_chars").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
