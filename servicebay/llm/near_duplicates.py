@@ -21,7 +21,7 @@ null id counts as larger than all others; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,20 +51,20 @@ def prefix_length(similarity: float, trees: int = TREES, recall: float = TARGET_
     return 1
 
 
-def _shingles(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the five-word windows of all rows end to end, and where each row begins and ends.
+def _shingles(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows of ``length`` words of all rows end to end, and where each row begins and ends.
 
     ``words`` holds one list of word hashes per row.
     """
     offsets = words.offsets.to_numpy().astype(np.int64)
     values = words.values.to_numpy(zero_copy_only=False).view(np.uint64)
     counts = np.diff(offsets)
-    windows = np.where(counts >= SHINGLE_WORDS, counts - SHINGLE_WORDS + 1, np.minimum(counts, 1))
+    windows = np.where(counts >= length, counts - length + 1, np.minimum(counts, 1))
     ends = np.concatenate([[0], np.cumsum(windows)])
     at = np.arange(ends[-1]) - np.repeat(ends[:-1] - offsets[:-1], windows)
     last = np.repeat(offsets[1:], windows)
     hashed = np.zeros(len(at), np.uint64)
-    for step in range(SHINGLE_WORDS):
+    for step in range(length):
         inside = at + step < last
         word = np.where(inside, values[np.minimum(at + step, len(values) - 1)], 0) if len(values) else hashed
         hashed = (hashed ^ word) * _MIX
@@ -99,12 +99,12 @@ def _labels(hashed: np.ndarray, ends: np.ndarray, trees: int) -> np.ndarray:
     return out
 
 
-def _sketch(trees: int, similarity: float, length: int):
+def _sketch(trees: int, similarity: float, length: int, shingle_words: int):
     """Shingle count of each row, and its labels cut to the prefixes by which it is matched."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashed, ends = _shingles(batch.column("words"))
+            hashed, ends = _shingles(batch.column("words"), shingle_words)
             sizes = np.diff(ends)
             whole = sizes < similarity * (sizes + 1)  # one shingle more or less is too much: only equal sets link
             cut = np.where(whole, 0, 8 * (MAX_PREFIX - length)).astype(np.uint64)[:, None]
@@ -157,44 +157,53 @@ def _roots(parents: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return rows
 
 
+def one_per_class(tile: pa.Table) -> pa.Table:
+    """The rows of a tile in the order of their classes, each class once."""
+    tile = tile.combine_chunks()
+    return tile.take(pa.array(np.unique(tile.column("class").to_numpy(), return_index=True)[1]))
+
+
+def links_of(tile: pa.Table, similarity: float, shingle_words: int = SHINGLE_WORDS) -> Iterator[tuple[int, np.ndarray]]:
+    """Verified links of a tile with one row per class: a row and the later rows that it is linked with."""
+    forest = _Forest(tile.column("prefixes").combine_chunks().flatten().to_numpy().reshape(len(tile), -1))
+    hashed, ends = _shingles(tile.column("words").combine_chunks(), shingle_words)
+    sets = [np.unique(hashed[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+    sizes = np.array([len(s) for s in sets])
+    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sets = np.split(ids, np.cumsum(sizes)[:-1])
+    block = tile.column("block").to_numpy()
+    across = tile.column("low")[0].as_py() != tile.column("high")[0].as_py()
+    marked = np.zeros(ids.max() + 1, np.int32)
+    for row in forest.matched:
+        others = forest.later_matches(row)
+        close = np.minimum(sizes[others], sizes[row]) >= similarity * np.maximum(sizes[others], sizes[row])
+        if across:  # pairs inside a block are verified in the tile of the block with itself
+            close &= block[others] != block[row]
+        others = others[close]
+        if not len(others):
+            continue
+        marked[sets[row]] = 1
+        common = np.add.reduceat(marked[np.concatenate([sets[o] for o in others])], np.cumsum(sizes[others]) - sizes[others])
+        marked[sets[row]] = 0
+        linked = others[common / (sizes[others] + sizes[row] - common) >= similarity]
+        if len(linked):
+            yield row, linked
+
+
 def _verify(similarity: float):
     """Verifies the candidate pairs of one tile; see step 4 above."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.combine_chunks()
-        classes, first = np.unique(tile.column("class").to_numpy(), return_index=True)
-        tile = tile.take(pa.array(first))
-        forest = _Forest(tile.column("prefixes").combine_chunks().flatten().to_numpy().reshape(len(first), -1))
-        hashed, ends = _shingles(tile.column("words").combine_chunks())
-        sets = [np.unique(hashed[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-        sizes = np.array([len(s) for s in sets])
-        ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        sets = np.split(ids, np.cumsum(sizes)[:-1])
-        block = tile.column("block").to_numpy()
-        across = tile.column("low")[0].as_py() != tile.column("high")[0].as_py()
-        marked = np.zeros(ids.max() + 1, np.int32)
-        links = np.zeros(len(sets), np.int64)
-        group = np.arange(len(sets))
-        for row in forest.matched:
-            others = forest.later_matches(row)
-            close = np.minimum(sizes[others], sizes[row]) >= similarity * np.maximum(sizes[others], sizes[row])
-            if across:  # pairs inside a block are verified in the tile of the block with itself
-                close &= block[others] != block[row]
-            others = others[close]
-            if not len(others):
-                continue
-            marked[sets[row]] = 1
-            common = np.add.reduceat(
-                marked[np.concatenate([sets[o] for o in others])], np.cumsum(sizes[others]) - sizes[others]
-            )
-            marked[sets[row]] = 0
-            linked = others[common / (sizes[others] + sizes[row] - common) >= similarity]
-            if len(linked):
-                links[row] += len(linked)
-                links[linked] += 1
-                joined = np.append(linked, row)
-                roots = _roots(group, joined)
-                group[roots] = group[joined] = roots.min()
+        tile = one_per_class(tile)
+        classes = tile.column("class").to_numpy()
+        links = np.zeros(len(classes), np.int64)
+        group = np.arange(len(classes))
+        for row, linked in links_of(tile, similarity):
+            links[row] += len(linked)
+            links[linked] += 1
+            joined = np.append(linked, row)
+            roots = _roots(group, joined)
+            group[roots] = group[joined] = roots.min()
         group = _roots(group, group)
         found = links > 0
         return pa.table({"class": classes[found], "other": classes[group[found]], "links": links[found]})
@@ -231,22 +240,24 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    similarity: float = SIMILARITY,
+def verify_candidates(
+    texts: DataFrame,
+    verify: Callable[[pa.Table], pa.Table],
+    schema: str,
+    similarity: float,
     trees: int = TREES,
     recall: float = TARGET_RECALL,
-) -> DataFrame:
-    """One row per row of ``docs``: the id, ``class_id`` and ``n_links``.
+    shingle_words: int = SHINGLE_WORDS,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Steps 1 to 3 for the rows ``id``, ``text`` of ``texts``, then ``verify`` on every tile.
 
-    ``class_id`` is the smallest id of the group of texts that links connect; ``n_links`` is the
-    number of different texts that this text is linked with.
+    Returns ``id`` and ``class`` of all rows, the classes, and what ``verify`` returned.  Other columns of
+    ``texts`` reach the tiles with one row of each class.
     """
-    sketch = _sketch(trees, similarity, prefix_length(similarity, trees, recall))
+    carried = [c for c in texts.columns if c not in ("id", "text")]
+    sketch = _sketch(trees, similarity, prefix_length(similarity, trees, recall), shingle_words)
     sketches = materialize(
-        _word_hashes(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+        _word_hashes(texts.select("id", "text"))
         .mapInArrow(sketch, "id long, class long, shingles long, prefixes array<long>")
         .withColumn("class", F.when(F.col("shingles") > 0, F.col("class")))
     )
@@ -261,7 +272,6 @@ def near_duplicates(
     members = materialize(
         classes.join(blocks.withColumnRenamed("node", "class"), "class").select("class", "first_id", "shingles", "prefixes", "root")
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = _tiles(members).withColumnRenamed("class", "member").hint("shuffle_hash")
     found = materialize(
         _word_hashes(texts.join(chosen, F.col("id").eqNullSafe(F.col("first_id"))))
@@ -269,9 +279,29 @@ def near_duplicates(
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other_block"))
         .withColumn("high", F.greatest("block", "other_block"))
-        .select("packed", "area", "low", "high", "block", "class", "prefixes", "words")
+        .select("packed", "area", "low", "high", "block", "class", "prefixes", "words", *carried)
         .groupBy("packed", "area", "low", "high")
-        .applyInArrow(_verify(similarity), "class long, other long, links long")
+        .applyInArrow(verify, schema)
+    )
+    return sketches.select("id", "class"), classes, found
+
+
+def near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: float = SIMILARITY,
+    trees: int = TREES,
+    recall: float = TARGET_RECALL,
+) -> DataFrame:
+    """One row per row of ``docs``: the id, ``class_id`` and ``n_links``.
+
+    ``class_id`` is the smallest id of the group of texts that links connect; ``n_links`` is the
+    number of different texts that this text is linked with.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows, classes, found = verify_candidates(
+        texts, _verify(similarity), "class long, other long, links long", similarity, trees, recall
     )
     links = found.groupBy("class").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.select("class", "other")).withColumnRenamed("node", "class")
@@ -283,8 +313,7 @@ def near_duplicates(
         .select("class", F.coalesce("group_id", "first_id").alias("class_id"), "n_links")
     )
     return (
-        sketches.select("id", "class")
-        .join(named, "class", "left")
+        rows.join(named, "class", "left")
         .select(
             F.col("id").alias(id_col),
             F.coalesce("class_id", "id").alias("class_id"),

@@ -12,6 +12,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.exports import current_versions, with_precedence
+from ..plans.inputs import export_files, visit_exports
 from ..session import ensure_checkpoint_dir, materialize
 from . import (
     backoff_lm,
@@ -19,6 +21,7 @@ from . import (
     exact_dedup,
     language_id,
     near_duplicates,
+    note_copies,
     quality_classifier,
     quality_votes,
     repeated_passages,
@@ -122,6 +125,16 @@ def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_documents(spark, data_dir))
 
 
+def note_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which mechanics' notes are copied from visit to visit, in the current visits and on the tablets."""
+    files = export_files(spark, data_dir)
+    lines = visit_exports(spark, data_dir).select("file_id", "line_no", "Job_Card_No", "Mechanic_Notes")
+    visits = current_versions(with_precedence(lines, files)).join(files.select("file_id", "workshop_code"), "file_id")
+    columns = ["Job_Card_No", "workshop_code", "Mechanic_Notes"]
+    typed = spark.read.parquet(f"{data_dir}/tablet_notes.parquet").select(*columns)
+    return note_copies.copied_notes(visits.select(*columns).unionByName(typed))
+
+
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document an earlier one already has, and a digest of what remains."""
     found = repeated_passages.remove_repeated_passages(_documents(spark, data_dir))
