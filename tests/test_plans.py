@@ -9,6 +9,7 @@ from servicebay.plans import report_jobs
 from servicebay.plans.inputs import features_table
 from servicebay.plans.inputs import visit_exports
 from servicebay.operators.cleaning import clean_visits
+from servicebay.sources.exports import distinct_lines
 
 
 def _plan(df) -> str:
@@ -42,3 +43,10 @@ def test_the_plan_does_not_grow_with_the_number_of_ranges(spark):
     rows = spark.range(1000).select("id", (F.col("id") % 7).alias("g"))
     few, many = (_plan(prefix_sums(rows, ["g", "id"], rows_per_bucket=n)) for n in (100, 1))
     assert abs(len(few) - len(many)) < 100
+
+
+def test_repeated_lines_are_dropped_without_sorting_the_scan(spark):
+    lines = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 2, "a")], "file_id long, line_no int, note string")
+    before_exchange = _plan(distinct_lines(lines)).split("Exchange", 1)[1]
+    assert "Sort" not in before_exchange
+    assert sorted(tuple(r) for r in distinct_lines(lines).collect()) == [(1, 1, "a"), (1, 2, "a")]
