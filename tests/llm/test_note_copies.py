@@ -62,3 +62,11 @@ def test_copied_notes(spark, notes, tile, monkeypatch):
 
 def test_no_notes(spark):
     assert note_copies.copied_notes(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_short_notes_fill_a_tile_with_their_prefixes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 1000)
+    columns = ["id class", "id first_id", "3L shingles", "array_repeat(id, 24) prefixes", "id div 2 root"]
+    tiles = near_duplicates._tiles(spark.range(400).selectExpr(*columns)).groupBy("packed", "area", "block").count().collect()
+    assert sum(t["count"] for t in tiles) == 400
+    assert max(t["count"] for t in tiles) * (3 + 24) <= 1000
