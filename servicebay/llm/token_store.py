@@ -38,7 +38,7 @@ from .texts import WORD, text_or_empty
 SEGMENT_TOKENS = 1 << 18
 RANK_BITS = 512
 #: Words whose ids a worker process remembers before it starts afresh.
-_REMEMBERED = 400_000
+_REMEMBERED = 800_000
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 _SEGMENT = (
     "part int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -93,60 +93,73 @@ def _tokenizer(definition: bytes):
     return tokenizer
 
 
+def _is_latin(text: str) -> bool:
+    """Whether all characters are in Latin-1, where folding case is the same everywhere."""
+    if text.isascii():
+        return True
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class WordEncoder:
     """Encodes texts word by word, for tokenizers that drop white space and never join across it.
 
     Ids of words are remembered.  Most new words are a known word with another case or other marks after
-    it.  If the tokenizer folds case and splits such marks off, which a few probes show, only
-    the letters are encoded, by the library's model; all other words go through the whole tokenizer.
+    it.  If the tokenizer folds case and splits such marks off, which a few probes show, texts in Latin-1
+    are folded whole and only the letters are encoded, by the library's model; all other words go through
+    the whole tokenizer.
     """
 
-    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
+    _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
     _PROBES = ["The", "the.", "Übergröße,", "ÉLÉMENTS", "ñandú", "a", "Q.!", "zzxqjk$$$,"]
 
     def __init__(self, definition: bytes):
         self._tokenizer = _tokenizer(definition)
         self._known: dict[str, bytes] = {}
-        self._letters: dict[str, bytes] = {}
+        self._after: dict[str, bytes] = {}
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._spelling = {c: spell(chr(c))[0][0] for c in range(0xDF, 0x100)}
-        self._marks: dict[str, bytes] = {"": b""}
-        self._splits = [self._plain(w) for w in self._PROBES] == self._whole(self._PROBES)
+        self._splits = True
+        self._learn(set(self._PROBES))
+        self._splits = [self._known[w] for w in self._PROBES] == self._whole(self._PROBES)
+        self._known.clear()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self._splits:
+            texts = [t.lower() if _is_latin(t) else t for t in texts]
         # str.split also takes the four ASCII separators for white space, which tokenizers keep.
         words = [re.findall(WORD, t) if re.search("[\x1c-\x1f]", t) else t.split() for t in texts]
-        for memory in (self._known, self._letters, self._marks):
+        for memory in (self._known, self._after):
             if len(memory) > _REMEMBERED:
                 memory.clear()
-        self._marks[""] = b""
-        self._learn({w for row in words for w in row if w not in self._known})
+        self._learn(set().union(*words).difference(self._known))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, row)), "<u4") for row in words]
 
     def _learn(self, words: set[str]) -> None:
+        known, after, tokenize = self._known, self._after, self._tokenizer.model.tokenize
         others = []
         for word in words:
-            ids = self._plain(word) if self._splits else None
-            if ids is None:
+            letters = word.rstrip(self._MARKS)
+            plain = letters.isalpha() if letters.isascii() else self._LETTERS.fullmatch(letters)
+            if not (plain and self._splits):
                 others.append(word)
-            else:
-                self._known[word] = ids
-        self._known.update(zip(others, self._whole(others)))
-
-    def _plain(self, word: str) -> bytes | None:
-        """Ids of letters and the marks after them; None for any other word."""
-        found = self._PLAIN.fullmatch(word)
-        if not found:
-            return None
-        letters = found[1].lower()
-        ids = self._letters.get(letters)
-        if ids is None:
-            tokens = self._tokenizer.model.tokenize(letters.translate(self._spelling))
-            ids = self._letters[letters] = array("I", [t.id for t in tokens]).tobytes()
-        marks = self._marks.get(found[2])
-        if marks is None:
-            marks = self._marks[found[2]] = self._whole([found[2]])[0]
-        return ids + marks
+                continue
+            folded = letters.lower()
+            ids = known.get(folded)
+            if ids is None:
+                spelled = folded if folded.isascii() else folded.translate(self._spelling)
+                ids = known[folded] = array("I", [t.id for t in tokenize(spelled)]).tobytes()
+            if len(letters) < len(word):
+                marks = word[len(letters) :]
+                if marks not in after:
+                    after[marks] = self._whole([marks])[0]
+                ids += after[marks]
+            known[word] = ids
+        known.update(zip(others, self._whole(others)))
 
     def _whole(self, words: list[str], together: int = 256) -> list[bytes]:
         groups = [words[i : i + together] for i in range(0, len(words), together)]

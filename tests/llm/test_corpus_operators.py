@@ -293,6 +293,19 @@ def test_packed_ids_are_addressable():
     assert [token_store.token_at(levels, marks, counts, i) for i in range(0, 3000, 7)] == ids[::7].tolist()
 
 
+def test_words_that_differ_in_case_are_learned_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        encoder = token_store.WordEncoder(file.read())
+    # Made-up spellings; the last text is not in Latin-1 and keeps its case until the tokenizer folds it.
+    texts = ["Straße, STRAßE straße,\tÉté ÉTÉ", "the The THE the.", "", "ΣΑΣ İX The 漢字’S"]
+    assert [i.tolist() for i in encoder.encode(texts)] == [
+        encoder._tokenizer.encode(t, add_special_tokens=False).ids for t in texts
+    ]
+    known = set(encoder._known)
+    assert {"straße", "straße,", "été", "the", "the."} <= known
+    assert not known & {"STRAßE", "Straße,", "ÉTÉ", "Été", "THE"}
+
+
 def test_token_store(spark, documents, odd_documents, tmp_path):
     from tokenizers import Tokenizer
 
